@@ -58,35 +58,31 @@ def nearest_neighbours(points: DataFrame, candidates: DataFrame, point_keys: Seq
                        candidate_key: str, k: int, group_cols: Sequence[str] = (),
                        max_dist: float | None = None, base_cell: float = 25000.0,
                        x: str = "x", y: str = "y") -> DataFrame:
-    """Exact k nearest ``candidates`` of every point, per group, by planar distance.
+    """Exact k nearest ``candidates`` of every point within its group, by planar distance.
 
-    ``points`` has ``point_keys`` plus ``x``/``y``; ``candidates`` has
-    ``group_cols`` (for example the weather parameter), ``candidate_key`` and
-    ``x``/``y``.  Every point is matched within every group.  Returns
-    ``point_keys, group_cols, rank, candidate_key, distance`` for ranks 1..k,
-    ordered by distance then candidate key; with ``max_dist`` only distances
-    strictly below it count, so a point may get fewer than k rows.
+    ``points`` has ``point_keys``, ``group_cols`` and ``x``/``y``;
+    ``candidates`` has ``group_cols``, ``candidate_key`` and ``x``/``y``.  A
+    point only meets candidates of its own group (for example the same weather
+    parameter or the same day).  Returns ``point_keys, group_cols, rank,
+    candidate_key, distance`` for ranks 1..k, ordered by distance then
+    candidate key; with ``max_dist`` only distances strictly below it count,
+    so a point may get fewer than k rows.
     """
-    keys = list(point_keys)
     groups = list(group_cols)
+    keys = [*point_keys, *groups]
     cand = candidates.select(*groups, candidate_key, F.col(x).alias("_cx"), F.col(y).alias("_cy"))
     pts = points.select(*keys, F.col(x).alias("_px"), F.col(y).alias("_py"))
     cb = cand.agg(F.min("_cx"), F.max("_cx"), F.min("_cy"), F.max("_cy")).first()
     pb = pts.agg(F.min("_px"), F.max("_px"), F.min("_py"), F.max("_py")).first()
     key_type = cand.schema[candidate_key].dataType
-    empty = pts.select(*keys, *[F.lit(None).alias(g) for g in groups],
-                       F.lit(None).cast("int").alias("rank"),
-                       F.lit(None).cast(key_type).alias(candidate_key),
-                       F.lit(None).cast("double").alias("distance")).limit(0)
     if cb[0] is None or pb[0] is None:
-        return empty
+        return pts.select(*keys, F.lit(None).cast("int").alias("rank"),
+                          F.lit(None).cast(key_type).alias(candidate_key),
+                          F.lit(None).cast("double").alias("distance")).limit(0)
     extent = max(max(cb[1], pb[1]) - min(cb[0], pb[0]), max(cb[3], pb[3]) - min(cb[2], pb[2]), 1.0)
-    # The groups (weather parameters) form a small fixed vocabulary.
-    group_values = [tuple(r) for r in cand.select(*groups).distinct().collect()] if groups else []
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     results = []
     pending = pts
-    pending_pairs = None
     cell = float(base_cell)
     while True:
         final_level = cell >= extent or (max_dist is not None and cell >= max_dist)
@@ -97,38 +93,27 @@ def nearest_neighbours(points: DataFrame, candidates: DataFrame, point_keys: Seq
                   .drop("_dx", "_dy"))
         ccx, ccy = _cells("_cx", "_cy", cell)
         placed = cand.withColumn("_gx", ccx).withColumn("_gy", ccy)
-        pairs = probes.join(placed, ["_gx", "_gy"])
-        if pending_pairs is not None and groups:
-            pairs = pairs.join(pending_pairs, [*keys, *groups], "left_semi")
+        pairs = probes.join(placed, [*groups, "_gx", "_gy"])
         pairs = pairs.withColumn("distance", F.hypot(F.col("_px") - F.col("_cx"),
                                                      F.col("_py") - F.col("_cy")))
         if max_dist is not None:
             pairs = pairs.where(F.col("distance") < F.lit(max_dist))
-        w = Window.partitionBy(*keys, *groups).orderBy("distance", candidate_key)
+        w = Window.partitionBy(*keys).orderBy("distance", candidate_key)
         ranked = (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-                  .select(*keys, *groups, F.col("rank").cast("int").alias("rank"),
-                          candidate_key, "distance"))
+                  .select(*keys, F.col("rank").cast("int").alias("rank"), candidate_key,
+                          "distance"))
         if final_level:
             results.append(ranked)
             break
         ranked = cut_lineage(ranked)
-        done = (ranked.groupBy(*keys, *groups)
+        done = (ranked.groupBy(*keys)
                 .agg(F.max("rank").alias("_found"), F.max("distance").alias("_kth"))
                 .where((F.col("_found") >= k) & (F.col("_kth") <= F.lit(cell)))
-                .select(*keys, *groups))
-        results.append(ranked.join(done, [*keys, *groups], "left_semi"))
-        if pending_pairs is None:
-            base = pending.select(*keys).distinct()
-            if groups:
-                combos = F.array(*[F.struct(*[F.lit(v).alias(g) for g, v in zip(groups, vals)])
-                                   for vals in group_values])
-                base = base.select(*keys, F.explode(combos).alias("_g")).select(
-                    *keys, *[F.col(f"_g.{g}").alias(g) for g in groups])
-            pending_pairs = base
-        pending_pairs = cut_lineage(pending_pairs.join(done, [*keys, *groups], "left_anti"))
-        if pending_pairs.isEmpty():
+                .select(*keys))
+        results.append(ranked.join(done, keys, "left_semi"))
+        pending = cut_lineage(pending.join(done, keys, "left_anti"))
+        if pending.isEmpty():
             break
-        pending = pts.join(pending_pairs.select(*keys).distinct(), keys, "left_semi")
         cell *= 2.0
     out = results[0]
     for r in results[1:]:

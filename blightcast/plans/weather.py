@@ -40,9 +40,11 @@ def location_neighbours(spark: SparkSession, root: str, k: int = P.NEAREST_K,
                         locations: DataFrame | None = None) -> DataFrame:
     """k nearest eligible stations of every field location, per weather parameter."""
     locs = locations if locations is not None else field_locations(spark, root)
+    # Each location is searched once per weather parameter (a fixed short list).
+    per_param = locs.withColumn("param_id", F.explode(F.array(*[F.lit(p) for p in param_ids])))
     st = stations(spark, root, start, end, param_ids).select(
         "param_id", "station_key", F.col("easting").alias("x"), F.col("northing").alias("y"))
-    return nearest_neighbours(locs, st, list(LOCATION), "station_key", k, ["param_id"],
+    return nearest_neighbours(per_param, st, list(LOCATION), "station_key", k, ["param_id"],
                               max_dist=max_dist)
 
 
