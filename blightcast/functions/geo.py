@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
@@ -84,43 +84,55 @@ def decimal_or_null(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), text.cast("double"))
 
 
-def grid_to_lat_lon(northing: Column, easting: Column,
-                    tm: TransverseMercator = NATIONAL_GRID) -> tuple[Column, Column]:
-    """Inverse projection: grid metres to (latitude, longitude) in degrees."""
+def with_lat_lon(df: DataFrame, northing: Column, easting: Column, lat_name: str = "latitude",
+                 lon_name: str = "longitude",
+                 tm: TransverseMercator = NATIONAL_GRID) -> DataFrame:
+    """Add (latitude, longitude) in degrees from grid metres (inverse projection).
+
+    The series terms are staged in successive projections so that each
+    intermediate is computed once (Catalyst keeps projections apart when a
+    non-trivial expression is referenced several times).
+    """
     r = tm.radius
-    xi = (northing - F.lit(tm.false_northing)) / F.lit(r)
-    eta = (easting - F.lit(tm.false_easting)) / F.lit(r)
-    xi_p = xi
-    eta_p = eta
+    out = df.withColumn("_tm_xi", (northing - F.lit(tm.false_northing)) / F.lit(r)) \
+            .withColumn("_tm_eta", (easting - F.lit(tm.false_easting)) / F.lit(r))
+    xi, eta = F.col("_tm_xi"), F.col("_tm_eta")
+    xi_p, eta_p = xi, eta
     for j, b in enumerate(tm.beta, start=1):
         xi_p = xi_p - F.lit(b) * F.sin(F.lit(2 * j) * xi) * F.cosh(F.lit(2 * j) * eta)
         eta_p = eta_p - F.lit(b) * F.cos(F.lit(2 * j) * xi) * F.sinh(F.lit(2 * j) * eta)
-    chi = F.asin(F.sin(xi_p) / F.cosh(eta_p))
+    out = out.withColumn("_tm_xip", xi_p).withColumn("_tm_etap", eta_p)
+    out = out.withColumn("_tm_chi", F.asin(F.sin(F.col("_tm_xip")) / F.cosh(F.col("_tm_etap"))))
+    chi = F.col("_tm_chi")
     phi = chi
     for j, d in enumerate(tm.delta, start=1):
         phi = phi + F.lit(d) * F.sin(F.lit(2 * j) * chi)
-    lam = F.atan2(F.sinh(eta_p), F.cos(xi_p))
-    return F.degrees(phi), F.lit(tm.lon0_deg) + F.degrees(lam)
+    lam = F.atan2(F.sinh(F.col("_tm_etap")), F.cos(F.col("_tm_xip")))
+    return (out.withColumn(lat_name, F.degrees(phi))
+            .withColumn(lon_name, F.lit(tm.lon0_deg) + F.degrees(lam))
+            .drop("_tm_xi", "_tm_eta", "_tm_xip", "_tm_etap", "_tm_chi"))
 
 
-def lat_lon_to_grid(lat_deg: Column, lon_deg: Column,
-                    tm: TransverseMercator = NATIONAL_GRID) -> tuple[Column, Column]:
-    """Forward projection: degrees to grid (northing, easting) in metres."""
+def with_grid(df: DataFrame, lat_deg: Column, lon_deg: Column, north_name: str = "northing",
+              east_name: str = "easting", tm: TransverseMercator = NATIONAL_GRID) -> DataFrame:
+    """Add grid (northing, easting) in metres from degrees (forward projection), staged."""
     e = tm.e
     r = tm.radius
-    phi = F.radians(lat_deg)
-    dlam = F.radians(lon_deg - F.lit(tm.lon0_deg))
-    sin_phi = F.sin(phi)
-    t = F.sinh(F.atanh(sin_phi) - F.lit(e) * F.atanh(F.lit(e) * sin_phi))
-    xi_p = F.atan2(t, F.cos(dlam))
-    eta_p = F.atanh(F.sin(dlam) / F.sqrt(F.lit(1.0) + t * t))
-    north = xi_p
-    east = eta_p
+    out = df.withColumn("_tm_sphi", F.sin(F.radians(lat_deg))) \
+            .withColumn("_tm_dlam", F.radians(lon_deg - F.lit(tm.lon0_deg)))
+    sin_phi = F.col("_tm_sphi")
+    out = out.withColumn("_tm_t", F.sinh(F.atanh(sin_phi) - F.lit(e) * F.atanh(F.lit(e) * sin_phi)))
+    t, dlam = F.col("_tm_t"), F.col("_tm_dlam")
+    out = out.withColumn("_tm_xip", F.atan2(t, F.cos(dlam))) \
+             .withColumn("_tm_etap", F.atanh(F.sin(dlam) / F.sqrt(F.lit(1.0) + t * t)))
+    xi_p, eta_p = F.col("_tm_xip"), F.col("_tm_etap")
+    north, east = xi_p, eta_p
     for j, a in enumerate(tm.alpha, start=1):
         north = north + F.lit(a) * F.sin(F.lit(2 * j) * xi_p) * F.cosh(F.lit(2 * j) * eta_p)
         east = east + F.lit(a) * F.cos(F.lit(2 * j) * xi_p) * F.sinh(F.lit(2 * j) * eta_p)
-    return (F.lit(tm.false_northing) + F.lit(r) * north,
-            F.lit(tm.false_easting) + F.lit(r) * east)
+    return (out.withColumn(north_name, F.lit(tm.false_northing) + F.lit(r) * north)
+            .withColumn(east_name, F.lit(tm.false_easting) + F.lit(r) * east)
+            .drop("_tm_sphi", "_tm_dlam", "_tm_t", "_tm_xip", "_tm_etap"))
 
 
 def in_box(lat: Column, lon: Column, lat_min: float = 55.0, lat_max: float = 70.0,

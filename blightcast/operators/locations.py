@@ -10,6 +10,7 @@ extent of all candidates.  No pair outside the searched blocks is formed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -41,9 +42,9 @@ def validate_coordinates(docs: DataFrame, northing: str = "northing", easting: s
     n_m = geo.decimal_or_null(F.col(northing))
     e_m = geo.decimal_or_null(F.col(easting))
     staged = docs.where(ok).withColumn("_n_m", n_m).withColumn("_e_m", e_m)
-    lat, lon = geo.grid_to_lat_lon(F.col("_n_m"), F.col("_e_m"), tm)
+    placed = geo.with_lat_lon(staged, F.col("_n_m"), F.col("_e_m"), tm=tm)
     lat_min, lat_max, lon_min, lon_max = box
-    return (staged.withColumn("latitude", lat).withColumn("longitude", lon)
+    return (placed
             .withColumn("in_box", geo.in_box(F.col("latitude"), F.col("longitude"),
                                              lat_min, lat_max, lon_min, lon_max))
             .drop("_n_m", "_e_m"))
@@ -56,7 +57,7 @@ def _cells(x: str, y: str, size: float):
 
 def nearest_neighbours(points: DataFrame, candidates: DataFrame, point_keys: Sequence[str],
                        candidate_key: str, k: int, group_cols: Sequence[str] = (),
-                       max_dist: float | None = None, base_cell: float = 25000.0,
+                       max_dist: float | None = None, base_cell: float | None = None,
                        x: str = "x", y: str = "y") -> DataFrame:
     """Exact k nearest ``candidates`` of every point within its group, by planar distance.
 
@@ -66,13 +67,18 @@ def nearest_neighbours(points: DataFrame, candidates: DataFrame, point_keys: Seq
     parameter or the same day).  Returns ``point_keys, group_cols, rank,
     candidate_key, distance`` for ranks 1..k, ordered by distance then
     candidate key; with ``max_dist`` only distances strictly below it count,
-    so a point may get fewer than k rows.
+    so a point may get fewer than k rows.  Without ``base_cell`` the first cell
+    is sized so that a typical group holds about 2k candidates per cell, which
+    resolves most points in the first pass.
     """
     groups = list(group_cols)
     keys = [*point_keys, *groups]
-    cand = candidates.select(*groups, candidate_key, F.col(x).alias("_cx"), F.col(y).alias("_cy"))
-    pts = points.select(*keys, F.col(x).alias("_px"), F.col(y).alias("_py"))
-    cb = cand.agg(F.min("_cx"), F.max("_cx"), F.min("_cy"), F.max("_cy")).first()
+    # Both inputs are read by every pass; materialise them once.
+    cand = cut_lineage(candidates.select(*groups, candidate_key, F.col(x).alias("_cx"),
+                                         F.col(y).alias("_cy")))
+    pts = cut_lineage(points.select(*keys, F.col(x).alias("_px"), F.col(y).alias("_py")))
+    cb = cand.agg(F.min("_cx"), F.max("_cx"), F.min("_cy"), F.max("_cy"),
+                  F.count(F.lit(1))).first()
     pb = pts.agg(F.min("_px"), F.max("_px"), F.min("_py"), F.max("_py")).first()
     key_type = cand.schema[candidate_key].dataType
     if cb[0] is None or pb[0] is None:
@@ -80,6 +86,12 @@ def nearest_neighbours(points: DataFrame, candidates: DataFrame, point_keys: Seq
                           F.lit(None).cast(key_type).alias(candidate_key),
                           F.lit(None).cast("double").alias("distance")).limit(0)
     extent = max(max(cb[1], pb[1]) - min(cb[0], pb[0]), max(cb[3], pb[3]) - min(cb[2], pb[2]), 1.0)
+    if base_cell is None:
+        per_group = cand.groupBy(*groups).count() if groups else None
+        typical = (per_group.agg(F.percentile_approx("count", 0.5)).first()[0]
+                   if per_group is not None else cb[4])
+        area = max(cb[1] - cb[0], 1.0) * max(cb[3] - cb[2], 1.0)
+        base_cell = math.sqrt(2.0 * k * area / max(typical or 1, 1))
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     results = []
     pending = pts

@@ -42,10 +42,9 @@ def eligible_stations(catalog: DataFrame, start: str, end: str, network: str = "
                          & (F.col("valid_to_ms") > F.lit(epoch_ms(end))))
     if param_ids is not None:
         rows = rows.where(F.col("param_id").isin(list(param_ids)))
-    north, east = geo.lat_lon_to_grid(F.col("latitude"), F.col("longitude"), tm)
-    return rows.select(
-        "param_id", "station_key", "latitude", "longitude",
-        east.alias("easting"), north.alias("northing"),
+    placed = geo.with_grid(rows, F.col("latitude"), F.col("longitude"), tm=tm)
+    return placed.select(
+        "param_id", "station_key", "latitude", "longitude", "easting", "northing",
         F.timestamp_millis("valid_from_ms").alias("valid_from"),
         F.timestamp_millis("valid_to_ms").alias("valid_to"),
     )

@@ -13,6 +13,7 @@ from blightcast.plans import params as P
 from blightcast.plans import survey
 from blightcast.plans.sql_parts import (LATEST_DOCS_CTE, LATEST_GRADINGS_CTE, forward_tm_sql,
                                         valid_coordinates_cte)
+from blightcast.session import cut_lineage
 from blightcast.sources import tables
 
 LOCATION = ("northing", "easting")
@@ -80,7 +81,8 @@ def weather_at_locations(spark: SparkSession, root: str, pairs=P.WEATHER_PAIRS,
                          locations: DataFrame | None = None) -> DataFrame:
     """Trailing-week weather per (location, param, agg, day) at observation days."""
     params = sorted({p for p, _ in pairs})
-    nb = location_neighbours(spark, root, k, start, end, params, locations=locations)
+    # The neighbour table is small (locations x parameters x k) and used twice.
+    nb = cut_lineage(location_neighbours(spark, root, k, start, end, params, locations=locations))
     daily = daily_weather(spark, root, start, end, stations_used=nb)
     tgt = targets if targets is not None else observation_days(spark, root, start, end)
     locs = locations if locations is not None else field_locations(spark, root)
