@@ -111,3 +111,11 @@ def plan_archive_fetches(spark: SparkSession, root: str) -> DataFrame:
         F.col("file_name")).where(F.col("file_name").rlike(FILE_NAME)).drop("file_name").distinct()
     return (nb.join(landed, ["param_id", "station_key"], "left_anti")
             .join(files, ["param_id", "station_key"], "left_anti"))
+
+
+PLAN_ARCHIVE_FETCHES_SQL = f"""WITH nb AS ({weather.NEAREST_STATIONS_SQL})
+SELECT DISTINCT param_id, station_key FROM nb
+WHERE NOT EXISTS (SELECT 1 FROM station_readings r
+                  WHERE r.param_id = nb.param_id AND r.station_key = nb.station_key)
+  AND NOT EXISTS (SELECT 1 FROM archive_lines a
+                  WHERE a.file_name = CAST(nb.param_id AS VARCHAR) || '-' || CAST(nb.station_key AS VARCHAR) || '.csv')"""

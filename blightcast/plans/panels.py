@@ -17,6 +17,10 @@ from blightcast.operators import timeseries as ts
 from blightcast.operators.locations import validate_coordinates
 from blightcast.plans import params as P
 from blightcast.plans import survey, weather
+from blightcast.plans.sql_parts import (LATEST_GRADINGS_CTE, decimal_sql, inverse_tm_sql,
+                                        observations_cte, pest_panel_cte, prefix_ok_sql,
+                                        sql_list, valid_coordinates_cte)
+from blightcast.plans.weather import _weekly_sql
 from blightcast.sinks import write_table
 from blightcast.sources import tables
 
@@ -185,3 +189,51 @@ def field_trend_lines(spark: SparkSession, root: str, gap_days: int = 30) -> Dat
         ("severity_smooth", "severity", width), ("stage_smooth", "stage", width)])
     return smooth.select("northing", "easting", "week_start", F.col("gap_days").cast("int"),
                          "severity", "stage", "severity_smooth", "stage_smooth")
+
+
+def _pest_panel_sql() -> str:
+    pests = P.WHEAT_PESTS
+    pest_cols = [x.replace(" ", "_") for x in pests]
+    lat, lon = inverse_tm_sql(decimal_sql("northing"), decimal_sql("easting"))
+    weather_cols = ",\n       ".join(
+        f"max(value) FILTER (WHERE param_id = {p} AND agg = '{a}') AS {name}"
+        for (p, a), name in P.PANEL_WEATHER_COLUMNS.items())
+    return f"""WITH {LATEST_GRADINGS_CTE},
+obs AS (SELECT * FROM latest_gradings WHERE crop = 'winter wheat' AND obs_date IS NOT NULL
+          AND method IN ({sql_list(P.PANEL_METHODS)}) AND pest IN ({sql_list(pests)})),
+{pest_panel_cte(pests, source="obs", name="wide", first_cols=("variety", "county", "northing", "easting"))},
+complete AS (SELECT * FROM wide WHERE stage IS NOT NULL AND northing IS NOT NULL AND easting IS NOT NULL),
+spans AS (SELECT doc_id FROM complete GROUP BY doc_id
+          HAVING weekofyear(min(obs_date)) BETWEEN 15 AND 19 AND weekofyear(max(obs_date)) BETWEEN 26 AND 29),
+placed AS (SELECT c.*, {lat} AS latitude, {lon} AS longitude FROM complete c JOIN spans USING (doc_id)
+           WHERE {prefix_ok_sql('northing', 7)} AND {prefix_ok_sql('easting', 6)}),
+located AS (SELECT * FROM placed WHERE latitude BETWEEN 55 AND 70 AND longitude BETWEEN 10 AND 25),
+w AS ({_weekly_sql(tuple(P.PANEL_WEATHER_COLUMNS))}),
+wp AS (SELECT northing, easting, day, {weather_cols} FROM w GROUP BY northing, easting, day)
+SELECT l.doc_id, l.obs_date, CAST(weekofyear(l.obs_date) AS INTEGER) AS week, variety, county, stage,
+       latitude, longitude, {", ".join(pest_cols)}, {", ".join(P.PANEL_WEATHER_COLUMNS.values())}
+FROM located l LEFT JOIN wp ON wp.northing = l.northing AND wp.easting = l.easting AND wp.day = l.obs_date"""
+
+
+BUILD_PEST_PANEL_SQL = _pest_panel_sql()
+
+SURVEY_QUALITY_REPORT_SQL = f"""WITH {LATEST_GRADINGS_CTE},
+{observations_cte(P.PANEL_METHODS, P.OBSERVATION_PESTS)},
+{pest_panel_cte(P.OBSERVATION_PESTS)},
+{valid_coordinates_cte()},
+span_ok AS (SELECT doc_id FROM latest_gradings WHERE obs_date IS NOT NULL GROUP BY doc_id
+            HAVING weekofyear(min(obs_date)) BETWEEN 15 AND 19 AND weekofyear(max(obs_date)) BETWEEN 26 AND 29),
+complete AS (SELECT * FROM panel WHERE stage IS NOT NULL AND northing IS NOT NULL AND easting IS NOT NULL),
+spanned AS (SELECT * FROM complete WHERE doc_id IN (SELECT doc_id FROM span_ok)),
+located AS (SELECT * FROM spanned WHERE doc_id IN (SELECT doc_id FROM valid_docs)),
+boxed AS (SELECT * FROM located WHERE doc_id IN (SELECT doc_id FROM valid_docs WHERE in_box)),
+n AS (SELECT (SELECT count(*) FROM survey_docs) AS n0, (SELECT count(DISTINCT doc_id) FROM survey_docs) AS n1,
+             (SELECT count(*) FROM panel) AS n2, (SELECT count(*) FROM complete) AS n3,
+             (SELECT count(*) FROM spanned) AS n4, (SELECT count(*) FROM located) AS n5,
+             (SELECT count(*) FROM boxed) AS n6)
+SELECT * FROM (
+  SELECT 1 AS stage_order, 'latest' AS stage, n0 AS rows_in, n0 - n1 AS rows_removed, n1 AS rows_out FROM n
+  UNION ALL SELECT 2, 'incomplete', n2, n2 - n3, n3 FROM n
+  UNION ALL SELECT 3, 'span', n3, n3 - n4, n4 FROM n
+  UNION ALL SELECT 4, 'coordinates', n4, n4 - n5, n5 FROM n
+  UNION ALL SELECT 5, 'box', n5, n5 - n6, n6 FROM n)"""

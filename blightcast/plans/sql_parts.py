@@ -96,7 +96,8 @@ def observations_cte(methods, pests, name: str = "observations") -> str:
   WHERE method IN ({sql_list(methods)}) AND pest IN ({sql_list(pests)}))"""
 
 
-def pest_panel_cte(pests, source: str = "observations", name: str = "panel") -> str:
+def pest_panel_cte(pests, source: str = "observations", name: str = "panel",
+                   first_cols=("crop", "variety", "northing", "easting")) -> str:
     """Pivot of ``source`` rows with non-null obs_date: first non-null severity per pest."""
     cols = []
     stages = []
@@ -107,7 +108,7 @@ def pest_panel_cte(pests, source: str = "observations", name: str = "panel") ->
         stages.append(f"avg(stage) FILTER (WHERE pest = '{p}')")
     firsts = ",\n         ".join(
         f"arg_min({c}, struct_pack(v := visit_pos, g := grading_pos)) FILTER (WHERE {c} IS NOT NULL) AS {c}"
-        for c in ("crop", "variety", "northing", "easting"))
+        for c in first_cols)
     stage_list = "[" + ", ".join(stages) + "]"
     return f"""{name} AS (
   SELECT doc_id, obs_date,

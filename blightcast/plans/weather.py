@@ -12,6 +12,7 @@ from blightcast.operators.locations import nearest_neighbours
 from blightcast.plans import params as P
 from blightcast.plans import survey
 from blightcast.plans.sql_parts import (LATEST_DOCS_CTE, LATEST_GRADINGS_CTE, forward_tm_sql,
+                                        observations_cte, pest_panel_cte,
                                         valid_coordinates_cte)
 from blightcast.session import cut_lineage
 from blightcast.sources import tables
@@ -281,3 +282,25 @@ def gridded_weather_lookup(spark: SparkSession, root: str) -> DataFrame:
     return cells.join(grid, ["_ci", "_cj", "obs_date"], "left").select(
         "doc_id", "obs_date", "avg_temp", "min_temp", "max_temp", "precipitation")
 
+
+
+VISIT_WEATHER_SLICE_SQL = f"""WITH {LATEST_GRADINGS_CTE},
+{observations_cte(P.PANEL_METHODS, P.OBSERVATION_PESTS)},
+{pest_panel_cte(P.OBSERVATION_PESTS)},
+{valid_coordinates_cte()},
+w AS ({_weekly_sql(((5, 'sum'),))})
+SELECT p.doc_id, p.obs_date, brown_rust, yellow_rust, scald, powdery_mildew, leaf_spot_fungi,
+       lag(brown_rust) OVER (PARTITION BY p.doc_id ORDER BY p.obs_date) AS prev_brown_rust,
+       w.value AS rain_7d
+FROM panel p LEFT JOIN w ON w.northing = p.northing AND w.easting = p.easting AND w.day = p.obs_date
+WHERE p.doc_id IN (SELECT doc_id FROM valid_docs WHERE in_box)"""
+
+GRIDDED_WEATHER_LOOKUP_SQL = f"""WITH {LATEST_GRADINGS_CTE},
+{observations_cte(P.PANEL_METHODS, P.OBSERVATION_PESTS)},
+{pest_panel_cte(P.OBSERVATION_PESTS)},
+{valid_coordinates_cte()},
+g AS (SELECT DISTINCT * FROM grid_weather)
+SELECT p.doc_id, p.obs_date, g.avg_temp, g.min_temp, g.max_temp, g.precipitation
+FROM panel p JOIN valid_docs v ON v.doc_id = p.doc_id AND v.in_box
+LEFT JOIN g ON abs(g.cell_lat - floor(10 * v.latitude) / 10) < 1e-9
+           AND abs(g.cell_lon - floor(10 * v.longitude) / 10) < 1e-9 AND g.day = p.obs_date"""
