@@ -210,32 +210,30 @@ def _forward(params, x, act, dropout=0.0, rng=None):
     return pre, outs
 
 
-def _adam_epochs(params, x, y, cfg: MLPConfig, state, rng):
-    act_f, act_d = ACTIVATIONS[cfg.activation]
+def _adam_epoch(params, x, y, cfg: MLPConfig, state, rng):
+    """One shuffled pass of Adam mini-batch steps over local rows."""
+    act_d = ACTIVATIONS[cfg.activation][1]
     loss_d = LOSSES[cfg.loss][1]
     m, v, t = state
-    n = len(x)
-    for _ in range(1):
-        order = rng.permutation(n)
-        for start in range(0, n, cfg.batch_size):
-            idx = order[start:start + cfg.batch_size]
-            xb, yb = x[idx], y[idx]
-            pre, outs = _forward(params, xb, cfg.activation, cfg.dropout, rng)
-            delta = loss_d(outs[-1][:, 0] - yb)[:, None] / len(idx)
-            grads = [None] * len(params)
-            n_layers = len(params) // 2
-            for i in reversed(range(n_layers)):
-                grads[2 * i] = outs[i].T @ delta
-                grads[2 * i + 1] = delta.sum(axis=0)
-                if i > 0:
-                    delta = (delta @ params[2 * i].T) * act_d(pre[i - 1], outs[i])
-            t += 1
-            for j, g in enumerate(grads):
-                m[j] = 0.9 * m[j] + 0.1 * g
-                v[j] = 0.999 * v[j] + 0.001 * g * g
-                mh = m[j] / (1 - 0.9 ** t)
-                vh = v[j] / (1 - 0.999 ** t)
-                params[j] = params[j] - cfg.learning_rate * mh / (np.sqrt(vh) + 1e-8)
+    order = rng.permutation(len(x))
+    n_layers = len(params) // 2
+    for start in range(0, len(x), cfg.batch_size):
+        idx = order[start:start + cfg.batch_size]
+        pre, outs = _forward(params, x[idx], cfg.activation, cfg.dropout, rng)
+        delta = loss_d(outs[-1][:, 0] - y[idx])[:, None] / len(idx)
+        grads = [None] * len(params)
+        for i in reversed(range(n_layers)):
+            grads[2 * i] = outs[i].T @ delta
+            grads[2 * i + 1] = delta.sum(axis=0)
+            if i > 0:
+                delta = (delta @ params[2 * i].T) * act_d(pre[i - 1], outs[i])
+        t += 1
+        for j, g in enumerate(grads):
+            m[j] = 0.9 * m[j] + 0.1 * g
+            v[j] = 0.999 * v[j] + 0.001 * g * g
+            mh = m[j] / (1 - 0.9 ** t)
+            vh = v[j] / (1 - 0.999 ** t)
+            params[j] = params[j] - cfg.learning_rate * mh / (np.sqrt(vh) + 1e-8)
     return params, (m, v, t)
 
 
@@ -273,7 +271,7 @@ def fit_mlp_regressor(train: DataFrame, features: Sequence[str], label: str, cfg
             w = [p.copy() for p in bc.value]
             state = ([np.zeros_like(p) for p in w], [np.zeros_like(p) for p in w], 0)
             rng = np.random.default_rng(seed + int(abs(x.sum() * 1000)) % 100000)
-            w, _ = _adam_epochs(w, x, y, cfg, state, rng)
+            w, _ = _adam_epoch(w, x, y, cfg, state, rng)
             flat = np.concatenate([p.ravel() for p in w])
             yield pd.DataFrame({"n": [len(pdf)], "w": [flat.tolist()]})
 

@@ -16,8 +16,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     """
     writer = df.write.mode("overwrite").format(file_format)
     if partition_by:
-        df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.save(path)
 
 
