@@ -93,9 +93,34 @@ def latest_versions(readings: DataFrame, num_partitions: int | None = None) -> D
                     F.col("_best.loaded_at").alias("loaded_at")))
 
 
+def scan_period_filter(start: str | None, end: str | None) -> Column | None:
+    """A coarse filter on raw reading columns that Parquet can push to the scan.
+
+    It keeps every row whose derived timestamp can fall inside the open period:
+    instant rows by their day (one day of slack before the start), interval
+    rows by their start time.  The exact bound is applied after timestamping.
+    """
+    if start is None and end is None:
+        return None
+    day_ok = F.lit(True)
+    from_ok = F.lit(True)
+    if start is not None:
+        s = dt.date.fromisoformat(start)
+        day_ok = day_ok & (F.col("obs_day") >= F.lit(s - dt.timedelta(days=1)))
+        from_ok = from_ok & (F.col("period_from") > F.lit(dt.datetime.fromisoformat(start)))
+    if end is not None:
+        e = dt.date.fromisoformat(end)
+        day_ok = day_ok & (F.col("obs_day") <= F.lit(e))
+        from_ok = from_ok & (F.col("period_from") < F.lit(dt.datetime.fromisoformat(end)))
+    return day_ok | from_ok
+
+
 def normalize_readings(readings: DataFrame, start: str | None, end: str | None,
                        num_partitions: int | None = None) -> DataFrame:
     """Timestamp, de-duplicate to the latest version, keep the open period."""
+    coarse = scan_period_filter(start, end)
+    if coarse is not None:
+        readings = readings.where(coarse)
     timed = bound_period(with_reading_time(readings), start, end)
     return latest_versions(timed, num_partitions)
 
