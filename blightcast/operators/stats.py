@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 def pairwise_correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r and n for every ordered pair over pairwise-complete rows.
 
-    r is null with fewer than two complete rows or a zero variance.
+    Built from population covariance and variances in one aggregate (no
+    division inside Spark, so a constant column cannot fail the job); r is
+    null with fewer than two complete rows or a zero variance.
     """
     cols = list(cols)
     aggs = []
@@ -27,23 +29,21 @@ def pairwise_correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             if j < i:
                 continue
             both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            aggs.append(F.count(F.when(both, 1)).alias(f"n_{i}_{j}"))
-            aggs.append(F.corr(F.when(both, F.col(a)), F.when(both, F.col(b))).alias(f"r_{i}_{j}"))
-            aggs.append(F.var_pop(F.when(both, F.col(a))).alias(f"va_{i}_{j}"))
-            aggs.append(F.var_pop(F.when(both, F.col(b))).alias(f"vb_{i}_{j}"))
+            xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
+            aggs += [F.count(F.when(both, 1)).alias(f"n_{i}_{j}"),
+                     F.covar_pop(xa, xb).alias(f"c_{i}_{j}"),
+                     F.var_pop(xa).alias(f"va_{i}_{j}"), F.var_pop(xb).alias(f"vb_{i}_{j}")]
     row = df.agg(*aggs).first()
     out = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             lo, hi = (i, j) if i <= j else (j, i)
             n = row[f"n_{lo}_{hi}"]
-            r = row[f"r_{lo}_{hi}"]
-            va, vb = row[f"va_{lo}_{hi}"], row[f"vb_{lo}_{hi}"]
-            if n < 2 or not va or not vb or r is None or np.isnan(r):
-                r = None
-            elif i == j:
-                r = 1.0
-            out.append((a, b, None if r is None else float(r), int(n)))
+            cov, va, vb = row[f"c_{lo}_{hi}"], row[f"va_{lo}_{hi}"], row[f"vb_{lo}_{hi}"]
+            r = None
+            if n >= 2 and va and vb and va > 0 and vb > 0:
+                r = 1.0 if i == j else float(max(-1.0, min(1.0, cov / np.sqrt(va * vb))))
+            out.append((a, b, r, int(n)))
     spark = df.sparkSession
     return spark.createDataFrame(out, "var_a string, var_b string, r double, n bigint")
 

@@ -66,31 +66,14 @@ def _scored_classes(spark: SparkSession, root: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, root: str) -> DataFrame:
     """One-vs-rest ROC points per class with the trapezoid AUC."""
-    from pyspark.sql import Window
-    curve = metrics.threshold_curve(_scored_classes(spark, root), "cls", "score", "pos")
-    pts = curve.select("cls", "threshold", F.try_divide("fp", "N").alias("fpr"),
-                       F.try_divide("tp", "P").alias("tpr"), "P", "N")
-    origin = pts.select("cls", "P", "N").distinct().select(
-        "cls", F.lit(float("inf")).alias("threshold"), F.lit(0.0).alias("fpr"),
-        F.lit(0.0).alias("tpr"), "P", "N")
-    pts = pts.unionByName(origin).where((F.col("P") > 0) & (F.col("N") > 0))
-    w = Window.partitionBy("cls").orderBy("fpr", "tpr", F.col("threshold").desc())
-    area = pts.withColumn("_pf", F.lag("fpr").over(w)).withColumn("_pt", F.lag("tpr").over(w))
-    area = area.withColumn("_a", F.coalesce((F.col("fpr") - F.col("_pf"))
-                                            * (F.col("tpr") + F.col("_pt")) / 2.0, F.lit(0.0)))
-    auc = area.groupBy("cls").agg(F.sum("_a").alias("auc"), F.first("N").alias("_N"))
-    auc = auc.select("cls", F.when(F.col("_N") > 0, F.col("auc")).alias("auc"))
-    return pts.join(auc, "cls").select(F.col("cls").cast("int"), "threshold", "fpr", "tpr",
-                                       "auc")
+    out = metrics.roc_points(_scored_classes(spark, root))
+    return out.select(F.col("cls").cast("int"), "threshold", "fpr", "tpr", "auc")
 
 
 def pr_curve(spark: SparkSession, root: str) -> DataFrame:
     """Precision and recall per class at every distinct score threshold."""
-    curve = metrics.threshold_curve(_scored_classes(spark, root), "cls", "score", "pos")
-    return curve.where(F.col("P") > 0).select(
-        F.col("cls").cast("int"), "threshold",
-        F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
-        F.try_divide(F.col("tp"), F.col("P")).alias("recall"))
+    out = metrics.pr_points(_scored_classes(spark, root))
+    return out.select(F.col("cls").cast("int"), "threshold", "precision", "recall")
 
 
 def feature_correlation(spark: SparkSession, root: str, threshold: float = 0.1) -> DataFrame:
