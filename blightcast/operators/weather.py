@@ -169,8 +169,13 @@ def location_day_weather(targets: DataFrame, neighbours: DataFrame, daily: DataF
              .select(*loc, F.date_sub("day", F.col("_back")).alias("day"),
                      (F.col("_back") == 0).alias("_target"))
              .groupBy(*loc, "day").agg(F.max("_target").alias("_target")))
+    # Every target location carries every parameter, with a null station when
+    # it has no neighbour for it, so no target row needs a second join later.
     nb = neighbours.where(F.col("param_id").isin(params)).select(*loc, "param_id", "station_key")
-    demand = spine.join(nb, loc)
+    per_param = (targets.select(*loc).distinct()
+                 .withColumn("param_id", F.explode(F.array(*[F.lit(p) for p in params]))))
+    nb_full = per_param.join(nb, [*loc, "param_id"], "left")
+    demand = spine.join(nb_full, loc)
     blended = (demand.join(daily, ["station_key", "param_id", "day"], "left")
                .groupBy(*loc, "param_id", "day")
                .agg(F.max("_target").alias("_target"),
@@ -184,16 +189,10 @@ def location_day_weather(targets: DataFrame, neighbours: DataFrame, daily: DataF
           for a in DAILY_AGGS])
     stacked = F.array(*[F.struct(F.lit(p).alias("param_id"), F.lit(a).alias("agg"))
                         for p, a in pairs])
-    at_targets = rolled.where(F.col("_target"))
-    picked = (at_targets.select(*loc, "day", F.col("param_id").alias("_pid"),
-                                *[f"_r_{a}" for a in DAILY_AGGS],
-                                F.explode(stacked).alias("_pair"))
+    picked = (rolled.where(F.col("_target"))
+              .select(*loc, "day", F.col("param_id").alias("_pid"),
+                      *[f"_r_{a}" for a in DAILY_AGGS], F.explode(stacked).alias("_pair"))
               .where(F.col("_pair.param_id") == F.col("_pid")))
     value = F.coalesce(*[F.when(F.col("_pair.agg") == a, F.col(f"_r_{a}")) for a in DAILY_AGGS])
-    found = picked.select(*loc, F.col("_pair.param_id").cast("int").alias("param_id"),
-                          F.col("_pair.agg").alias("agg"), "day", value.alias("value"))
-    # Targets whose location has no neighbour for a parameter still get a row.
-    all_rows = (targets.select(*loc, "day", F.explode(stacked).alias("_pair"))
-                .select(*loc, F.col("_pair.param_id").cast("int").alias("param_id"),
-                        F.col("_pair.agg").alias("agg"), "day"))
-    return all_rows.join(found, [*loc, "param_id", "agg", "day"], "left")
+    return picked.select(*loc, F.col("_pair.param_id").cast("int").alias("param_id"),
+                         F.col("_pair.agg").alias("agg"), "day", value.alias("value"))
