@@ -3,9 +3,9 @@ station-day weather.
 
 Sources are read with Structured Streaming (file source with an explicit
 schema); each micro-batch is merged into a versioned snapshot table through
-``foreachBatch``.  Progress lives in the stream's checkpoint folder, so a
-restart resumes at the first uncommitted batch, and a replayed batch rewrites
-the same snapshot.
+``foreachBatch``, rewriting only the key buckets a batch touches.  Progress
+lives in the stream's checkpoint folder, so a restart resumes at the first
+uncommitted batch, and a replayed batch rebuilds the same buckets.
 """
 
 from __future__ import annotations
@@ -73,9 +73,9 @@ def ingest_batch(batch: DataFrame, epoch: int, table_base: str, quarantine_base:
     marker = marker.select(*[F.col(c) if c in ("doc_id", "fetched_at") else
                              F.lit(None).cast(rows.schema[c].dataType).alias(c)
                              for c in INGEST_COLUMNS])
-    prev = snapshots.previous_snapshot(spark, table_base, epoch)
-    merged = snapshots.replace_groups(prev, rows.unionByName(marker), "doc_id", "fetched_at")
-    snapshots.commit_snapshot(spark, table_base, epoch, merged)
+    table = snapshots.BucketedTable(spark, table_base, "doc_id")
+    table.merge(epoch, rows.unionByName(marker),
+                lambda old, new: snapshots.replace_groups(old, new, "doc_id", "fetched_at"))
 
 
 def ingest_survey_docs_to(spark: SparkSession, root: str, work: str) -> DataFrame:
@@ -88,8 +88,8 @@ def ingest_survey_docs_to(spark: SparkSession, root: str, work: str) -> DataFram
     _run(writer, os.path.join(work, "_checkpoint"))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in
                        _ingest_schema(spark).fields)
-    return snapshots.latest_snapshot(spark, table_base, schema).where(
-        F.col("visit_pos").isNotNull())
+    table = snapshots.BucketedTable(spark, table_base, "doc_id")
+    return table.read(schema).where(F.col("visit_pos").isNotNull())
 
 
 def _ingest_schema(spark: SparkSession):
@@ -121,9 +121,9 @@ def panel_batch(batch: DataFrame, epoch: int, table_base: str, quarantine_base:
         "doc_id", "fetched_at", F.lit(None).cast("date").alias("obs_date"),
         F.lit(None).cast("double").alias("stage"),
         *[F.lit(None).cast("double").alias(c) for c in pest_cols])
-    prev = snapshots.previous_snapshot(spark, table_base, epoch)
-    merged = snapshots.replace_groups(prev, rows.unionByName(marker), "doc_id", "fetched_at")
-    snapshots.commit_snapshot(spark, table_base, epoch, merged)
+    table = snapshots.BucketedTable(spark, table_base, "doc_id")
+    table.merge(epoch, rows.unionByName(marker),
+                lambda old, new: snapshots.replace_groups(old, new, "doc_id", "fetched_at"))
 
 
 def stream_survey_panel_to(spark: SparkSession, root: str, work: str) -> DataFrame:
@@ -135,7 +135,7 @@ def stream_survey_panel_to(spark: SparkSession, root: str, work: str) -> DataFra
     pest_cols = [p.replace(" ", "_") for p in P.OBSERVATION_PESTS]
     schema = "doc_id bigint, fetched_at timestamp_ntz, obs_date date, stage double, " + ", ".join(
         f"{c} double" for c in pest_cols)
-    snap = snapshots.latest_snapshot(spark, table_base, schema)
+    snap = snapshots.BucketedTable(spark, table_base, "doc_id").read(schema)
     return snap.where(F.col("obs_date").isNotNull()).select("doc_id", "obs_date", "stage",
                                                              *pest_cols)
 
@@ -181,10 +181,9 @@ def _update_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
 
 
 def daily_batch(batch: DataFrame, epoch: int, table_base: str) -> None:
-    spark = batch.sparkSession
-    prev = snapshots.previous_snapshot(spark, table_base, epoch)
-    merged = snapshots.upsert(prev, batch, ["station_key", "param_id", "day"])
-    snapshots.commit_snapshot(spark, table_base, epoch, merged)
+    table = snapshots.BucketedTable(batch.sparkSession, table_base, "station_key")
+    keys = ["station_key", "param_id", "day"]
+    table.merge(epoch, batch, lambda old, new: snapshots.upsert(old, new, keys))
 
 
 def stream_station_daily_to(spark: SparkSession, root: str, work: str) -> DataFrame:
@@ -201,7 +200,7 @@ def stream_station_daily_to(spark: SparkSession, root: str, work: str) -> DataFr
     writer = days.writeStream.outputMode("update").foreachBatch(
         lambda df, epoch: daily_batch(df, epoch, table_base))
     _run(writer, os.path.join(work, "_checkpoint"))
-    return snapshots.latest_snapshot(spark, table_base, DAY_OUTPUT)
+    return snapshots.BucketedTable(spark, table_base, "station_key").read(DAY_OUTPUT)
 
 
 def stream_station_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -62,3 +62,26 @@ def test_archive_parse_rejects_and_winner(spark):
     got = sorted((r["ts"].day, r["value"]) for r in ok.collect())
     assert got == [(1, 11.5), (2, None)]
     assert [r["line_no"] for r in bad.collect()] == [6]
+
+
+def test_ingest_in_several_batches_with_late_old_delivery(spark, scratch_dir):
+    import time
+    from pyspark.sql import functions as F
+    from blightcast.sources import tables
+    root = os.path.join(data_root(), "odd")
+    docs = tables.survey_docs(spark, root)
+    cut = docs.agg(F.expr("percentile_approx(fetched_at, 0.5)")).first()[0]
+    land = os.path.join(scratch_dir, "landing")
+    # Newer half lands first, the older half afterwards: old copies must not win.
+    for i, part in enumerate([docs.where(F.col("fetched_at") >= cut),
+                              docs.where(F.col("fetched_at") < cut)]):
+        part.coalesce(1).write.parquet(os.path.join(scratch_dir, f"part{i}"))
+        src = [f for f in os.listdir(os.path.join(scratch_dir, f"part{i}")) if f.endswith(".parquet")][0]
+        os.makedirs(land, exist_ok=True)
+        os.rename(os.path.join(scratch_dir, f"part{i}", src),
+                  os.path.join(land, f"survey_docs_{i}.parquet"))
+        time.sleep(1.1)
+    got = jobs.ingest_survey_docs_to(spark, land, os.path.join(scratch_dir, "work"))
+    want = survey.latest_gradings(spark, root)
+    cols = [c for c in jobs.INGEST_COLUMNS if c != "fetched_at"]
+    assert _rows(got.select(*cols)) == _rows(want.select(*cols))
