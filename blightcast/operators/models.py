@@ -4,7 +4,7 @@ Training rows never leave the executors: MLlib estimators train where the
 data lives, the quantile booster fits one MLlib tree per round on the pinball
 gradient and takes leaf values from grouped quantiles, and the feed-forward
 regressor trains data-parallel (each partition runs local mini-batch steps
-from broadcast weights; the driver averages the partition weights each round,
+from broadcast weights; the Spark driver averages the partition weights each epoch,
 weighted by rows).  Only weights, bounds and small summaries reach the driver.
 """
 
@@ -242,7 +242,7 @@ def fit_mlp_regressor(train: DataFrame, features: Sequence[str], label: str, cfg
 
     Each round (one epoch), the current weights are broadcast; every partition
     runs one local epoch of Adam mini-batch steps on its rows and returns its
-    weights and row count; the driver averages them weighted by rows
+    weights and row count; the Spark driver averages them weighted by rows
     (federated averaging, McMahan et al., 2017).
     """
     spark = train.sparkSession

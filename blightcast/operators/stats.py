@@ -2,7 +2,7 @@
 information, least squares and partial least squares.
 
 Every estimator reduces the rows to model-sized moments (p x p at most) in
-one aggregate; only those moments reach the driver, where the small linear
+one aggregate; only those moments reach the Spark driver, where the small linear
 algebra runs.
 """
 

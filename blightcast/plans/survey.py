@@ -357,15 +357,20 @@ def approx_severity_quantiles(spark: SparkSession, root: str, accuracy: int = 10
                                enumerate(("q25", "q50", "q75", "q90"))])
 
 
-def approx_distinct_locations(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct locations and series per county and harvest year."""
+def approx_distinct_locations(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct locations and series per county and harvest year.
+
+    Uses mergeable HLL sketches (``hll_sketch_agg``): exact while a group's
+    sketch is still in its small-set mode (hundreds of values) and within about
+    1 % relative error beyond, with partial aggregation before the shuffle.
+    """
     g = latest_gradings(spark, root)
     loc = F.when(F.col("northing").isNotNull() & F.col("easting").isNotNull(),
                  F.concat_ws("\u0001", "northing", "easting"))
     return g.groupBy("county", "harvest_year").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct(loc, rsd).alias("approx_locations"),
-        F.approx_count_distinct("doc_id", rsd).alias("approx_series"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(loc, lg_k)).alias("approx_locations"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("doc_id"), lg_k)).alias("approx_series"))
 
 
 def survey_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from blightcast.plans import survey, weather
 from tests.oracle import assert_matches
@@ -60,3 +61,60 @@ def test_matches_reference_sql(spark, name, folder):
     root = os.path.join(data_root(), folder)
     fn, sql, key = CASES[name]
     assert_matches(fn(spark, root), root, sql, key, tol=1e-6)
+
+
+def test_approx_distinct_within_bounds(spark):
+    import os
+    from tests.conftest import data_root
+    root = os.path.join(data_root(), "sf0.01")
+    got = {(r["county"], r["harvest_year"]): r for r in
+           survey.approx_distinct_locations(spark, root).collect()}
+    exact = {(r["county"], r["harvest_year"]): r for r in survey.latest_gradings(spark, root)
+             .groupBy("county", "harvest_year").agg(
+                 F.countDistinct("doc_id").alias("s"),
+                 F.countDistinct(F.when(F.col("northing").isNotNull() & F.col("easting").isNotNull(),
+                                        F.struct("northing", "easting"))).alias("l")).collect()}
+    assert got.keys() == exact.keys()
+    for k, r in got.items():
+        for est, true in ((r["approx_series"], exact[k]["s"]), (r["approx_locations"], exact[k]["l"])):
+            assert est == true if true <= 100 else abs(est - true) <= 0.05 * true
+
+
+def test_approx_quantiles_within_rank_bounds(spark):
+    import os
+    import numpy as np
+    from tests.conftest import data_root
+    root = os.path.join(data_root(), "sf0.01")
+    got = survey.approx_severity_quantiles(spark, root).collect()
+    obs = survey.observations(spark, root).where(F.col("severity").isNotNull()).select(
+        "crop", "pest", "severity").toPandas()
+    for r in got:
+        vals = np.sort(obs[(obs.crop == r["crop"]) & (obs.pest == r["pest"])].severity.to_numpy())
+        n = len(vals)
+        assert r["n"] == n
+        for q, c in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"), (0.9, "q90")):
+            # With tied values a value covers the ranks from (count < v) + 1 to (count <= v).
+            below = int(np.searchsorted(vals, r[c], side="left"))
+            upto = int(np.searchsorted(vals, r[c], side="right"))
+            assert r[c] in vals
+            assert below - 0.01 * n <= q * n <= upto + 0.01 * n
+
+
+def test_approx_reading_quantiles_within_rank_bounds(spark):
+    import os
+    import numpy as np
+    from tests.conftest import data_root
+    root = os.path.join(data_root(), "sf0.01")
+    got = weather.approx_reading_quantiles(spark, root).collect()
+    vals_df = weather.clean_readings(spark, root, start=None, end=None).where(
+        F.col("value").isNotNull()).select("station_key", "param_id", "value").toPandas()
+    groups = {k: np.sort(g.value.to_numpy()) for k, g in vals_df.groupby(["station_key", "param_id"])}
+    assert len(got) == len(groups)
+    for r in got:
+        vals = groups[(r["station_key"], r["param_id"])]
+        n = len(vals)
+        assert (r["n"], r["min_value"], r["max_value"]) == (n, vals[0], vals[-1])
+        for q, c in ((0.01, "p01"), (0.5, "p50"), (0.99, "p99")):
+            below = int(np.searchsorted(vals, r[c], side="left"))
+            upto = int(np.searchsorted(vals, r[c], side="right"))
+            assert r[c] in vals and below - 0.001 * n <= q * n <= upto + 0.001 * n
