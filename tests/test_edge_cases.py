@@ -193,3 +193,19 @@ def test_box_stats(spark):
     r = dist.box_stats(df, ["g"], "v").first()
     assert (r["q1"], r["median"], r["q3"]) == (2.0, 3.0, 4.0)
     assert r["upper_whisker"] == 4.0 and r["n_high"] == 1 and r["n_low"] == 0
+
+
+def test_quadratic_spline_reproduces_a_parabola(spark):
+    base = dt.date(2020, 5, 1)
+    known = [0, 3, 7, 8, 12, 20]
+    rows = [(1, base + dt.timedelta(days=d), float((d - 5) ** 2 + 1)) for d in known]
+    rows.append((1, base + dt.timedelta(days=21), None))
+    df = spark.createDataFrame(rows, "doc_id int, obs_date date, value double")
+    cal = timeseries.daily_calendar(df, "doc_id", "obs_date").select("doc_id", "day", "measured",
+                                                                      "value")
+    out = timeseries.spline_fill(cal, "doc_id", "day", ["value"], order=2).orderBy("day").collect()
+    for i, r in enumerate(out):
+        if i <= 20:
+            assert r["value"] == pytest.approx((i - 5) ** 2 + 1, abs=1e-6)
+        else:
+            assert r["value"] is None
