@@ -237,3 +237,58 @@ SELECT * FROM (
   UNION ALL SELECT 3, 'span', n3, n3 - n4, n4 FROM n
   UNION ALL SELECT 4, 'coordinates', n4, n4 - n5, n5 FROM n
   UNION ALL SELECT 5, 'box', n5, n5 - n6, n6 FROM n)"""
+
+
+def _single_pest_sql() -> str:
+    lat, lon = inverse_tm_sql(decimal_sql("northing"), decimal_sql("easting"))
+    start, end = "2020-01-07", P.PERIOD_END
+    head = f"""{LATEST_GRADINGS_CTE},
+g AS (SELECT * FROM latest_gradings WHERE crop = 'winter wheat' AND pest = 'septoria leaf blotch'
+        AND obs_date IS NOT NULL AND stage IS NOT NULL AND northing IS NOT NULL AND easting IS NOT NULL),
+d AS (SELECT doc_id, obs_date, pest, severity, stage, northing, easting, variety,
+             min(struct_pack(v := visit_pos, g := grading_pos)) AS pos
+      FROM g GROUP BY doc_id, obs_date, pest, severity, stage, northing, easting, variety),
+v AS (SELECT * FROM (SELECT d.*, {lat} AS latitude, {lon} AS longitude FROM d
+                     WHERE {prefix_ok_sql('northing', 7)} AND {prefix_ok_sql('easting', 6)})
+      WHERE latitude BETWEEN 55 AND 70 AND longitude BETWEEN 10 AND 25),
+wk AS (SELECT northing, easting, CAST(date_trunc('week', obs_date) AS DATE) AS week_start,
+              any_value(latitude) AS latitude, any_value(longitude) AS longitude,
+              arg_min(variety, struct_pack(o := obs_date, d := doc_id, p := pos))
+                FILTER (WHERE variety IS NOT NULL) AS variety,
+              avg(severity) AS severity, avg(stage) AS stage
+       FROM v GROUP BY northing, easting, CAST(date_trunc('week', obs_date) AS DATE))"""
+    weekly = _weekly_sql(((2, "mean"), (5, "sum")), k=4, start=start, end=end, head=head,
+                         locs="SELECT DISTINCT northing, easting FROM wk",
+                         targets=f"""SELECT DISTINCT northing, easting, week_start AS day FROM wk
+                                     WHERE week_start BETWEEN DATE '{start}' AND DATE '{end}'""")
+    body = weekly.split("WITH ", 1)[1]
+    final = body.rsplit("SELECT northing, easting, CAST(param_id AS INTEGER)", 1)
+    return f"""WITH {final[0].rstrip()},
+w AS (SELECT northing, easting, CAST(param_id AS INTEGER){final[1]})
+SELECT wk.northing, wk.easting, wk.week_start, wk.latitude, wk.longitude, wk.variety,
+       wk.severity, wk.stage, s.septoria_leaf_blotch AS susceptibility,
+       (SELECT value FROM w WHERE w.northing = wk.northing AND w.easting = wk.easting
+          AND w.day = wk.week_start AND w.param_id = 2) AS temp_mean,
+       (SELECT value FROM w WHERE w.northing = wk.northing AND w.easting = wk.easting
+          AND w.day = wk.week_start AND w.param_id = 5) AS rain_sum
+FROM wk LEFT JOIN susceptibility s ON s.variety = wk.variety"""
+
+
+BUILD_SINGLE_PEST_PANEL_SQL = _single_pest_sql()
+
+FIELD_TREND_LINES_SQL = f"""WITH sp AS ({BUILD_SINGLE_PEST_PANEL_SQL}),
+top AS (SELECT northing, easting FROM sp GROUP BY northing, easting
+        ORDER BY count(*) DESC, northing, easting LIMIT 1),
+r AS (SELECT sp.*, count(*) OVER () AS n,
+             CAST(week_start - lag(week_start) OVER (ORDER BY week_start) AS INTEGER) AS gap_days
+      FROM sp JOIN top USING (northing, easting)),
+m AS (SELECT northing, easting, week_start, gap_days, n,
+             CASE WHEN gap_days > 30 THEN NULL ELSE severity END AS severity,
+             CASE WHEN gap_days > 30 THEN NULL ELSE stage END AS stage,
+             row_number() OVER (ORDER BY week_start) AS rn FROM r)
+SELECT northing, easting, week_start, gap_days, severity, stage,
+       CASE WHEN severity IS NOT NULL THEN (SELECT avg(q.severity) FROM m q WHERE q.rn <= m.rn
+            AND q.rn > m.rn - greatest(5, m.n // 45)) END AS severity_smooth,
+       CASE WHEN stage IS NOT NULL THEN (SELECT avg(q.stage) FROM m q WHERE q.rn <= m.rn
+            AND q.rn > m.rn - greatest(5, m.n // 45)) END AS stage_smooth
+FROM m"""

@@ -134,7 +134,8 @@ def normalize_readings(spark: SparkSession, root: str) -> DataFrame:
     return clean_readings(spark, root).select("station_key", "param_id", "ts", "value", "quality")
 
 
-READINGS_CTE = """timed AS (
+def _readings_cte(start: str = P.PERIOD_START, end: str = P.PERIOD_END) -> str:
+    return f"""timed AS (
   SELECT station_key, param_id,
          coalesce(CASE WHEN obs_day IS NOT NULL AND obs_time IS NOT NULL
                        THEN try_strptime(CAST(obs_day AS VARCHAR) || ' ' || obs_time, '%Y-%m-%d %H:%M:%S') END,
@@ -145,9 +146,12 @@ readings AS (
   SELECT station_key, param_id, ts, value, quality FROM (
     SELECT *, row_number() OVER (PARTITION BY station_key, param_id, ts
                                  ORDER BY loaded_at DESC, value DESC NULLS LAST, quality DESC NULLS LAST) AS _rn
-    FROM timed WHERE ts IS NOT NULL AND ts > TIMESTAMP '2016-01-01' AND ts < TIMESTAMP '2024-01-01')
+    FROM timed WHERE ts IS NOT NULL AND ts > TIMESTAMP '{start}' AND ts < TIMESTAMP '{end}')
   WHERE _rn = 1)"""
 
+
+READINGS_CTE = _readings_cte()
+
 NORMALIZE_READINGS_SQL = f"""WITH {READINGS_CTE}
 SELECT * FROM readings"""
 
@@ -159,13 +163,17 @@ def station_daily_summary(spark: SparkSession, root: str) -> DataFrame:
         "n_values")
 
 
-DAILY_CTE = READINGS_CTE + """,
+def _daily_cte(start: str = P.PERIOD_START, end: str = P.PERIOD_END) -> str:
+    return _readings_cte(start, end) + """,
 daily AS (
   SELECT station_key, param_id, CAST(ts AS DATE) AS day, min(value) AS min_value,
          max(value) AS max_value, coalesce(sum(value), 0) AS sum_value, avg(value) AS mean_value,
          count(value) AS n_values
   FROM readings GROUP BY ALL)"""
 
+
+DAILY_CTE = _daily_cte()
+
 STATION_DAILY_SUMMARY_SQL = f"""WITH {DAILY_CTE}
 SELECT * FROM daily"""
 
@@ -176,24 +184,29 @@ def weekly_location_weather(spark: SparkSession, root: str) -> DataFrame:
         "northing", "easting", "param_id", "agg", "day", "value")
 
 
-def _weekly_sql(pairs) -> str:
+def _weekly_sql(pairs, k: int = P.NEAREST_K, start: str = P.PERIOD_START,
+                end: str = P.PERIOD_END, head: str | None = None, locs: str | None = None,
+                targets: str | None = None) -> str:
+    """Trailing-week weather SQL; ``head`` CTEs define the tables ``locs``/``targets`` use."""
     pair_rows = ", ".join(f"({p}, '{a}')" for p, a in pairs)
-    return f"""WITH {LATEST_GRADINGS_CTE},
-{valid_coordinates_cte()},
-{DAILY_CTE},
-locs AS (SELECT DISTINCT northing, easting FROM valid_docs WHERE in_box),
+    head = head or f"{LATEST_GRADINGS_CTE},\n{valid_coordinates_cte()}"
+    locs = locs or "SELECT DISTINCT northing, easting FROM valid_docs WHERE in_box"
+    targets = targets or f"""SELECT DISTINCT g.northing, g.easting, g.obs_date AS day
+            FROM latest_gradings g JOIN locs USING (northing, easting)
+            WHERE g.obs_date BETWEEN DATE '{start}' AND DATE '{end}'"""
+    return f"""WITH {head},
+{_daily_cte(start, end)},
+locs AS ({locs}),
 st AS (SELECT param_id, station_key, {_ST_E} AS x, {_ST_N} AS y FROM station_catalog
-       WHERE network = 'CORE' AND valid_from_ms < 1451606400000 AND valid_to_ms > 1704067200000),
+       WHERE network = 'CORE' AND valid_from_ms < {wx.epoch_ms(start)} AND valid_to_ms > {wx.epoch_ms(end)}),
 nb AS (SELECT * FROM (
          SELECT l.northing, l.easting, s.param_id, s.station_key,
                 row_number() OVER (PARTITION BY l.northing, l.easting, s.param_id ORDER BY
                   sqrt(power(CAST(l.easting AS DOUBLE) - s.x, 2) + power(CAST(l.northing AS DOUBLE) - s.y, 2)),
                   s.station_key) AS rank
-         FROM locs l CROSS JOIN st s) WHERE rank <= 3),
+         FROM locs l CROSS JOIN st s) WHERE rank <= {k}),
 pairs(param_id, agg) AS (VALUES {pair_rows}),
-targets AS (SELECT DISTINCT g.northing, g.easting, g.obs_date AS day FROM latest_gradings g
-            JOIN locs USING (northing, easting)
-            WHERE g.obs_date BETWEEN DATE '2016-01-01' AND DATE '2024-01-01'),
+targets AS ({targets}),
 window_days AS (SELECT t.northing, t.easting, t.day, CAST(t.day - INTERVAL (i) DAY AS DATE) AS wday
                 FROM targets t, range(7) r(i)),
 blend AS (

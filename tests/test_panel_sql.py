@@ -19,6 +19,9 @@ CASES = {
                              ["param_id", "station_key"]),
     "build_pest_panel": (panels.build_pest_panel, panels.BUILD_PEST_PANEL_SQL,
                          ["doc_id", "obs_date"]),
+    "build_single_pest_panel": (panels.build_single_pest_panel, panels.BUILD_SINGLE_PEST_PANEL_SQL,
+                                ["northing", "easting", "week_start"]),
+    "field_trend_lines": (panels.field_trend_lines, panels.FIELD_TREND_LINES_SQL, ["week_start"]),
     "survey_quality_report": (panels.cleaning_stage_counts, panels.SURVEY_QUALITY_REPORT_SQL,
                               ["stage_order"]),
 }
