@@ -1,10 +1,10 @@
-"""Versioned Parquet snapshots: an idempotent key-based merge target for micro-batches.
+"""Idempotent key-based merge targets for micro-batches.
 
-Each micro-batch ``epoch`` writes a complete new snapshot ``v=<epoch>`` from
-the previous committed snapshot and the batch's updates, then marks it
-committed.  Re-running an epoch after a failure rewrites the same snapshot
-from the same inputs, so a restart neither loses nor double-counts rows.
-Readers always take the newest committed snapshot.
+``BucketedTable`` keeps a table as key buckets plus one manifest per committed
+epoch; a micro-batch rewrites only the buckets its keys touch.  Re-running an
+epoch after a failure rebuilds those buckets from the same inputs, so a
+restart neither loses nor double-counts rows.  ``upsert`` and
+``replace_groups`` are the two merge rules used by the streaming jobs.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMITTED = "_COMMITTED"
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -24,42 +22,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_versions(spark: SparkSession, base: str) -> list[int]:
-    fs, p, jvm = _fs(spark, base)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMITTED)
-            if fs.exists(marker):
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest_snapshot(spark: SparkSession, base: str, schema: str | None = None
-                    ) -> DataFrame | None:
-    versions = committed_versions(spark, base)
-    if not versions:
-        return None if schema is None else spark.createDataFrame([], schema)
-    return spark.read.parquet(os.path.join(base, f"v={versions[-1]}"))
-
-
-def commit_snapshot(spark: SparkSession, base: str, epoch: int, df: DataFrame) -> None:
-    path = os.path.join(base, f"v={epoch}")
-    df.write.mode("overwrite").parquet(path)
-    fs, _, jvm = _fs(spark, path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(path, COMMITTED), True).close()
-
-
-def previous_snapshot(spark: SparkSession, base: str, epoch: int) -> DataFrame | None:
-    older = [v for v in committed_versions(spark, base) if v < epoch]
-    if not older:
-        return None
-    return spark.read.parquet(os.path.join(base, f"v={older[-1]}"))
-
-
 def upsert(previous: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``updates`` replace the rows of ``previous`` with the same keys."""
     if previous is None:
