@@ -33,3 +33,12 @@ def test_matches_reference_sql(spark, name, folder):
     root = os.path.join(data_root(), folder)
     fn, sql, key = CASES[name]
     assert_matches(fn(spark, root), root, sql, key, tol=1e-6)
+
+
+def test_panel_write_is_partitioned_and_rerun_safe(spark, scratch_dir):
+    root = os.path.join(data_root(), "sf0.001")
+    out = os.path.join(scratch_dir, "panel")
+    first = sorted(tuple(r) for r in panels.write_pest_panel(spark, root, out).collect())
+    second = sorted(tuple(r) for r in panels.write_pest_panel(spark, root, out).collect())
+    assert first == second and len(first) == panels.build_pest_panel(spark, root).count()
+    assert any(name.startswith("crop=") for name in os.listdir(out))

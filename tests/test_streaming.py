@@ -85,3 +85,12 @@ def test_ingest_in_several_batches_with_late_old_delivery(spark, scratch_dir):
     want = survey.latest_gradings(spark, root)
     cols = [c for c in jobs.INGEST_COLUMNS if c != "fetched_at"]
     assert _rows(got.select(*cols)) == _rows(want.select(*cols))
+
+
+def test_archive_merge_rerun_changes_nothing(spark, scratch_dir):
+    root = os.path.join(data_root(), "sf0.001")
+    out, bad = os.path.join(scratch_dir, "readings"), os.path.join(scratch_dir, "rejects")
+    first = _rows(archives.write_merged_readings(spark, root, out, bad))
+    second = _rows(archives.write_merged_readings(spark, root, out, bad))
+    assert first == second
+    assert any(name.startswith("param_id=") for name in os.listdir(out))
