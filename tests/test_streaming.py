@@ -11,7 +11,8 @@ from tests.oracle import assert_matches
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()),
+                  key=lambda t: tuple((x is None, x if x is not None else 0) for x in t))
 
 
 def test_ingest_survey_docs_matches_latest_flatten(spark, scratch_dir):
