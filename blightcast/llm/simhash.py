@@ -81,6 +81,13 @@ def close_links(prints: DataFrame, distance: int = 2, blocks: int = 5) -> DataFr
             .where(F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= distance).distinct())
 
 
+def rooted_fingerprints(marked: DataFrame, distance: int) -> DataFrame:
+    """(fp, first_id, root) for each distinct ``fp``: its smallest doc_id, and the fingerprint that stands for its component."""
+    prints = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    members = connected_components(close_links(prints, distance)).withColumnRenamed("node", "fp")
+    return cut_lineage(prints.join(members, "fp", "left").withColumn("root", F.coalesce("root", "fp")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id) for each row of ``docs`` (doc_id, text).
 
@@ -90,15 +97,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     its component's id, which is null if no member has one.  Repeated rows stay.
     """
     marked = cut_lineage(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("fp")))
-    prints = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    members = connected_components(close_links(prints, distance)).withColumnRenamed("node", "fp")
-    rooted = cut_lineage(prints.join(members, "fp", "left").withColumn("root", F.coalesce("root", "fp")))
+    rooted = rooted_fingerprints(marked, distance)
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     found = rooted.join(lowest, "root").select("fp", "component_id")
     return marked.join(found, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, that stay: of each component the one with the smallest doc_id."""
+    marked = docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("fp"))
+    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "fp"))
+    winners = rooted_fingerprints(cut_lineage(marked), distance).groupBy("root").agg(first.alias("first"))
+    rows = docs.select(F.struct("*").alias("doc"), fingerprints(F.col("text"), shingle).alias("fp"))
+    return (rows.join(winners.select("first.fp", "first.first_id"), "fp")
+            .where(F.col("doc.doc_id").eqNullSafe(F.col("first_id"))).dropDuplicates(["fp"]).select("doc.*"))
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every landed document."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
