@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MOST_CACHED = 800_000
+MOST_CACHED = 200_000
 BLOCK = 1 << 20
 
 #: White space of Unicode outside the general category Z.

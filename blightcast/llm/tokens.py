@@ -12,7 +12,7 @@ from collections.abc import Iterable
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 WIDE_GAP = re.compile(f"[{SPACE}] ")
-MOST_CACHED = 800_000
+MOST_CACHED = 200_000
 
 
 def default_tokenizer() -> str:

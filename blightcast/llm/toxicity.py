@@ -15,7 +15,7 @@ from blightcast.session import cut_lineage
 WORD = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
 STEMS = (4, 5, 6)
-MOST_CACHED = 500_000
+MOST_CACHED = 200_000
 HASH_STEPS = 1_000_000
 
 
