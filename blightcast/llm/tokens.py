@@ -12,7 +12,8 @@ from collections.abc import Iterable
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 WIDE_GAP = re.compile(f"[{SPACE}] ")
-MOST_CACHED = 200_000
+MARKS = ".,;:!?"
+MOST_CACHED = 500_000
 
 
 def default_tokenizer() -> str:
@@ -21,17 +22,30 @@ def default_tokenizer() -> str:
 
 
 class _Known(dict):
-    """Ids by piece of text, each encoded at its first use behind ``prefix``."""
+    """Ids by piece of text, each encoded at its first use behind ``prefix``.
 
-    def __init__(self, tokenizer, prefix: str):
+    Lines and the marks behind a word end tokens as well, so a new piece is put
+    together from its parts, most of which are known.  A full cache takes no more.
+    """
+
+    def __init__(self, tokenizer, prefix: str, parts: dict | None = None):
         super().__init__()
-        self.tokenizer, self.prefix = tokenizer, prefix
+        self.tokenizer, self.prefix, self.parts = tokenizer, prefix, self if parts is None else parts
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("I", self.tokenizer.encode_batch_fast([self.prefix + piece], add_special_tokens=False)[0].ids)
-        if sys.byteorder == "big":
-            ids.byteswap()
-        self[piece] = found = ids.tobytes()
+        line, _, rest = piece.partition("\n")
+        word = piece.rstrip(MARKS)
+        if line and rest and not line[-1].isspace() and not rest[0].isspace():
+            found = self[line] + self.parts["\n"] + self.parts[rest]
+        elif word != piece and word[-1:].isalpha():
+            found = self[word] + self.parts[piece[len(word):]]
+        else:
+            ids = array("I", self.tokenizer.encode_batch_fast([self.prefix + piece], add_special_tokens=False)[0].ids)
+            if sys.byteorder == "big":
+                ids.byteswap()
+            found = ids.tobytes()
+            if len(self) < MOST_CACHED:
+                self[piece] = found
         return found
 
 
@@ -48,13 +62,11 @@ class Encoder:
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        self.plain, self.spaced = _Known(tokenizer, ""), _Known(tokenizer, " ")
+        self.plain = _Known(tokenizer, "")
+        self.spaced = _Known(tokenizer, " ", self.plain)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; a missing text has none."""
-        for known in (self.plain, self.spaced):
-            if len(known) > MOST_CACHED:
-                known.clear()
         if not text:
             return b""
         if WIDE_GAP.search(text):
