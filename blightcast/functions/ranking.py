@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blightcast.session import cut_lineage
+
 
 def seeded_md5(seed: str | int, key: Column) -> Column:
     """md5 hex digest of ``'<seed>:' || key``."""
@@ -54,14 +56,16 @@ def ordered_position(df: DataFrame, order_cols: Sequence[str], pos_col: str = "p
     The rows are range-partitioned on the order (sampled bounds, no single
     task), sorted inside each partition, and numbered locally; each
     partition's offset comes from a per-partition count table whose size is the
-    number of partitions.  ``order_cols`` must identify rows uniquely.
+    number of partitions.  The numbered rows are materialised once: bounds
+    sampled anew for the counts would not fit the rows.  ``order_cols`` must
+    identify rows uniquely.
     """
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *order_cols)
-               .sortWithinPartitions(*order_cols)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id()))
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    ordered = cut_lineage(df.repartitionByRange(n, *order_cols)
+                          .sortWithinPartitions(*order_cols)
+                          .withColumn("_mid", F.monotonically_increasing_id())
+                          .withColumn("_pid", F.shiftright("_mid", 33)))
+    local = F.col("_mid") - F.shiftleft("_pid", 33)
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

@@ -4,26 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 file_format: str = "parquet") -> None:
-    """Overwrite ``path`` with ``df``; with partitions, only the partitions written.
-
-    Dynamic partition overwrite makes a rerun after a stop replace exactly the
-    partitions it produces, so the same input always gives the same table.
-    """
+    """Replace the whole table at ``path`` with ``df``, partitions that no longer occur included."""
     writer = df.write.mode("overwrite").format(file_format)
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.save(path)
 
 
 def table_exists(spark, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+    """True when ``path`` exists; a table that exists and can't be read is an error."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise

@@ -41,11 +41,10 @@ def work_folder(spark: SparkSession, name: str, base: str | None = None) -> str:
 
 
 def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the landed files of one table with its explicit schema."""
+    """Stream the landed files of one table, single files and folders of part files alike."""
     return (spark.readStream.schema(tables.SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}*.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(root))
+            .parquet(f"{root}/{name}*.parquet"))
 
 
 def _run(query_builder, checkpoint: str) -> None:

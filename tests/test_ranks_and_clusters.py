@@ -76,6 +76,23 @@ def test_three_shapes_are_separated_and_silhouette_exact(spark):
     labels = model.transform(vec).select("doc_id", F.col("prediction").alias("cluster"))
     lab = {r["doc_id"]: r["cluster"] for r in labels.collect()}
     assert len({lab[i] for i in range(30)}) == 1 and len(set(lab.values())) == 3
-    got = silhouette_scores(vec, labels)
+    got = silhouette_scores(vec, labels, width=1e-6)
     want = _silhouette(pts, np.array([lab[i] for i in range(90)]))
     assert got == pytest.approx(want, abs=1e-9)
+
+
+def test_silhouette_counts_every_point_of_large_clusters(spark):
+    rng = np.random.default_rng(2)
+    pts = np.r_[rng.normal(0, 0.6, (1200, 3)), rng.normal(2, 0.6, (1100, 3))]
+    df = spark.createDataFrame([(i, int(i >= 1200), *map(float, p)) for i, p in enumerate(pts)],
+                               "doc_id long, cluster int, a double, b double, c double")
+    vec = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df)
+    got = silhouette_scores(vec.select("doc_id", "features"), df.select("doc_id", "cluster"))
+    assert got == pytest.approx(_silhouette(pts, np.arange(2300) // 1200), abs=0.05)
+
+
+def test_positions_of_many_rows_have_no_gaps(spark):
+    df = spark.range(400_000).select(F.xxhash64("id").alias("k"), F.rand(3).alias("x"))
+    found = ranking.ordered_position(df, ["k"], "pos", num_partitions=8)
+    stats = found.agg(F.countDistinct("pos"), F.min("pos"), F.max("pos")).first()
+    assert tuple(stats) == (400_000, 0, 399_999)

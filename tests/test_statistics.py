@@ -139,3 +139,9 @@ def test_confusion_counts_include_empty_cells(spark):
            metrics.confusion_counts(df, "label", "predicted", [0, 1]).collect()}
     assert out[(0, 0)]["count"] == 0 and out[(1, 1)]["count"] == 2
     assert all(r["accuracy"] == pytest.approx(2 / 3) for r in out.values())
+
+
+def test_roc_keeps_one_sided_classes(spark):
+    df = spark.createDataFrame([("a", 0.2, True), ("a", 0.4, True)], "cls string, score double, pos boolean")
+    rows = metrics.roc_points(df).collect()
+    assert len(rows) == 3 and all(r["auc"] is None for r in rows)

@@ -95,3 +95,13 @@ def test_archive_merge_rerun_changes_nothing(spark, scratch_dir):
     second = _rows(archives.write_merged_readings(spark, root, out, bad))
     assert first == second
     assert any(name.startswith("param_id=") for name in os.listdir(out))
+
+
+def test_tables_landed_as_folders_are_streamed(spark, sf001, scratch_dir):
+    docs = spark.read.parquet(f"{sf001}/survey_docs.parquet")
+    docs.repartition(3).write.parquet(f"{scratch_dir}/survey_docs.parquet")
+    stream = jobs.table_stream(spark, scratch_dir, "survey_docs", 2)
+    query = stream.writeStream.format("memory").queryName("landed_folder").option(
+        "checkpointLocation", f"{scratch_dir}/state").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("landed_folder").count() == docs.count()
