@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from array import array
 from base64 import b64decode
 from functools import lru_cache
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -13,8 +15,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MOST_CACHED = 200_000
+MOST_CACHED = 300_000
 BLOCK = 1 << 20
+SHORT_SLICE = 500
 
 #: White space of Unicode outside the general category Z.
 CONTROL_SPACE = "\t\n\v\f\r\x85"
@@ -106,7 +109,7 @@ def text_blocks(text: str) -> list[str]:
 
 
 class BytePairs(dict):
-    """Ids by slice of text, each merged at its first use; the cache is emptied when it is full."""
+    """Ids by slice of text, each merged at its first use; a full cache takes no more."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -117,15 +120,35 @@ class BytePairs(dict):
             self.tokens[rank] = token
         self.sizes = np.array([len(t) for t in self.tokens])
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        self[piece] = ids = tuple(self.merge(piece.encode("utf-8")))
+    def __missing__(self, piece: str) -> bytes:
+        ids = array("I", self.merge(piece.encode("utf-8"))).tobytes()
+        if len(self) < MOST_CACHED:
+            self[piece] = ids
         return ids
 
     def merge(self, data: bytes) -> list[int]:
         """Join neighbours whose union has the lowest rank, leftmost first, until no union is a token."""
+        if data in self.ranks:
+            return [self.ranks[data]]
+        return self._merge_short(data) if len(data) <= SHORT_SLICE else self._merge_long(data)
+
+    def _merge_short(self, data: bytes) -> list[int]:
+        """Looks for the lowest rank among all neighbours each time."""
+        find, never = self.ranks.get, len(self.tokens)
+        bounds = list(range(len(data) + 1))
+        unions = [find(data[i:i + 2], never) for i in range(len(data) - 1)]
+        while unions and (lowest := min(unions)) < never:
+            i = unions.index(lowest)
+            del bounds[i + 1], unions[i]
+            if i < len(unions):
+                unions[i] = find(data[bounds[i]:bounds[i + 2]], never)
+            if i:
+                unions[i - 1] = find(data[bounds[i - 1]:bounds[i + 1]], never)
+        return [self.ranks[data[a:b]] for a, b in zip(bounds, bounds[1:])]
+
+    def _merge_long(self, data: bytes) -> list[int]:
+        """Keeps the unions in a queue, so that slices without any break stay cheap."""
         ranks, size = self.ranks, len(data)
-        if data in ranks:
-            return [ranks[data]]
         after = list(range(1, size + 1)) + [size + 1]  # where the part that begins here ends; 0 once it is joined to another
         before = list(range(-1, size))
         queue = [(ranks[data[i:i + 2]], i, i + 2) for i in range(size - 1) if data[i:i + 2] in ranks]
@@ -153,14 +176,11 @@ class BytePairs(dict):
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text; a missing text has none."""
-        if len(self) > MOST_CACHED:
-            self.clear()
-        ids: list[int] = []
+        found = []
         for block in text_blocks(text) if text else ():
             bounds = slice_starts(block).tolist()
-            for start, end in zip(bounds, [*bounds[1:], len(block)]):
-                ids += self[block[start:end]]
-        return np.array(ids, dtype=np.int32)
+            found.append(b"".join([self[block[start:end]] for start, end in zip(bounds, [*bounds[1:], len(block)])]))
+        return np.frombuffer(b"".join(found), dtype=np.uint32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that ids stand for."""
@@ -179,35 +199,51 @@ def default_ranks() -> str:
 
 
 def encode_texts(text: Column, path: str) -> Column:
-    """A struct of each text's ``ids`` and, for cutting texts between tokens, the byte where each id ``ends``."""
+    """The ids of each text as little-endian unsigned 32-bit numbers."""
 
-    @F.pandas_udf("ids array<int>, ends array<int>")
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("binary")
+    def encode(texts: pd.Series) -> pd.Series:
         table = byte_pairs(path)
-        ids = [table.encode(t) for t in texts]
-        return pd.DataFrame({"ids": ids, "ends": [np.cumsum(table.sizes[i], dtype=np.int32) for i in ids]})
+        return pd.Series([table.encode(t).astype("<u4").tobytes() for t in texts], dtype=object)
 
     return encode(text)
 
 
+def token_ends(ids: Column, path: str) -> Column:
+    """The byte of the text where each id ends, for cutting a text between tokens and decoding parts of it."""
+
+    @F.pandas_udf("array<long>")
+    def ends(codes: pd.Series) -> pd.Series:
+        table = byte_pairs(path)
+        return pd.Series([np.cumsum(table.sizes[np.frombuffer(c, dtype="<u4")]) for c in codes])
+
+    return ends(ids)
+
+
 def decode_ids(ids: Column, path: str) -> Column:
-    """The UTF-8 bytes of each array of ids; null stays null."""
+    """The UTF-8 bytes that each row's ids stand for."""
 
     @F.pandas_udf("binary")
-    def decode(arrays: pd.Series) -> pd.Series:
+    def decode(codes: pd.Series) -> pd.Series:
         table = byte_pairs(path)
-        return pd.Series([None if a is None else table.decode(a) for a in arrays], dtype=object)
+        return pd.Series([table.decode(np.frombuffer(c, dtype="<u4")) for c in codes], dtype=object)
 
     return decode(ids)
 
 
 def round_trip(docs: DataFrame, path: str) -> DataFrame:
     """Encode each row of ``docs`` (doc_id, text), decode the ids, and sum up both; a missing text is empty."""
-    encoded = docs.select("doc_id", encode_texts(F.col("text"), path).alias("t")).select("doc_id", "t.ids")
-    decoded = encoded.withColumn("decoded", decode_ids(F.col("ids"), path))
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def summary(codes: pd.Series) -> pd.DataFrame:
+        table, rows = byte_pairs(path), []
+        for ids in (np.frombuffer(c, dtype="<u4") for c in codes):
+            rows.append((len(ids), sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest(),
+                         sha256(table.decode(ids)).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    encoded = docs.select("doc_id", encode_texts(F.col("text"), path).alias("ids"))
+    return encoded.select("doc_id", summary("ids").alias("s")).select("doc_id", "s.*")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blightcast.llm import fuse
 from blightcast.llm.archives import merge_index, read_archives, write_archives
-from blightcast.llm.bytepairs import default_ranks, round_trip
+from blightcast.llm.bytepairs import BytePairs, decode_ids, default_ranks, encode_texts, round_trip, token_ends
 from blightcast.llm.eliasfano import EliasFano, encode
 from blightcast.llm.exactdedup import drop_duplicates, even_ids, find_duplicates
 from blightcast.llm.files import new_shared_folder
@@ -83,6 +83,29 @@ def test_byte_pairs_match_the_library_and_decode(spark):
         assert row.decoded_sha256 == sha256((ODD[row.doc_id] or "").encode()).hexdigest()
 
 
+def test_slices_and_merges_match_the_library():
+    import os
+
+    import tiktoken
+
+    table = BytePairs(default_ranks())
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "README.md"), encoding="utf-8") as notes:
+        pattern = notes.read().split('PATTERN = r"""')[1].split('"""')[0]
+    library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=table.ranks, special_tokens={})
+    rng = random.Random(1)
+    signs = [*"''strevlldm  \n\ta1!.S", "é", "２", "☃", "\x1c", "'re", "'ll", " '"]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(15))) for _ in range(5000)] + ["a" * 3000, "ab" * 900 + "!" * 700]
+    assert [t for t in texts if table.encode(t).tolist() != library.encode_ordinary(t)] == []
+
+
+def test_token_ends_cut_texts_between_tokens(spark):
+    text = "wheat rust's ☃ spores"
+    ids = encode_texts(F.lit(text), default_ranks())
+    row = spark.range(1).select(ids.alias("ids")).select(
+        token_ends(F.col("ids"), default_ranks()).alias("ends"), decode_ids(F.substring("ids", 1, 8), default_ranks()).alias("two")).first()
+    assert row.ends[-1] == len(text.encode()) and text.encode()[:row.ends[1]] == bytes(row.two)
+
+
 def test_elias_fano_round_trip():
     rng = np.random.default_rng(3)
     for size, top in ((0, 1), (1, 1), (1, 10**9), (500, 20), (700, 10**12)):
