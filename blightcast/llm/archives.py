@@ -18,6 +18,7 @@ from blightcast.session import cut_lineage
 
 END = "\r\n"
 RECORDS_PER_FILE = 5000
+MOST_BROADCAST = 100_000
 CAPTURES_PER_RANGE = 100_000
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = ("url_key string, captured string, page_id long, record_type string, payload_digest string, "
@@ -45,8 +46,10 @@ def records(pages: DataFrame, captured: Column, least: int = 0) -> DataFrame:
                         text.alias("html"), payload_digest(text).alias("digest"), F.octet_length(text).alias("size"),
                         F.date_format(captured, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured"))
     digests = pages.select("page_id", payload_digest(text).alias("digest"), F.octet_length(text).alias("size"))
-    repeated = (digests.where(F.col("size") >= least).groupBy("digest")
+    repeated = cut_lineage(digests.where(F.col("size") >= least).groupBy("digest")
                 .agg(F.min("page_id").alias("first_id"), F.count("*").alias("rows")).where("rows > 1").drop("rows"))
+    if repeated.count() <= MOST_BROADCAST:  # else payloads are shuffled to their digests
+        repeated = F.broadcast(repeated)
     joined = rows.join(repeated, "digest", "left")
     again = F.col("first_id").isNotNull() & ~F.col("first_id").eqNullSafe(F.col("page_id"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(END))
