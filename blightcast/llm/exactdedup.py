@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blightcast.llm import fuse
-from blightcast.llm.words import lowered
+from blightcast.llm.words import chosen_rows, id_key, lowered
 from blightcast.session import cut_lineage
 
 KEYS_PER_FILTER = 100_000
@@ -117,8 +117,7 @@ def drop_duplicates(docs: DataFrame, standing: Column) -> DataFrame:
     _, groups = match_duplicates(docs, standing)
     winners = groups.groupBy("digest").agg(F.max("last.doc_id").alias("keep_id"))
     rows = docs.select(F.struct("*").alias("doc"), text_digest("text").alias("digest"))
-    return (rows.join(winners, "digest").where(F.col("doc.doc_id").eqNullSafe(F.col("keep_id")))
-            .dropDuplicates(["digest"]).select("doc.*"))
+    return chosen_rows(rows, winners.select("digest", *id_key("keep_id")), "digest")
 
 
 def even_ids() -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blightcast.llm.components import connected_components
-from blightcast.llm.words import lowered, word_blocks
+from blightcast.llm.words import chosen_rows, id_key, lowered, word_blocks
 from blightcast.session import cut_lineage
 
 SEED = 42
@@ -110,8 +110,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -
     first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "fp"))
     winners = rooted_fingerprints(cut_lineage(marked), distance).groupBy("root").agg(first.alias("first"))
     rows = docs.select(F.struct("*").alias("doc"), fingerprints(F.col("text"), shingle).alias("fp"))
-    return (rows.join(winners.select("first.fp", "first.first_id"), "fp")
-            .where(F.col("doc.doc_id").eqNullSafe(F.col("first_id"))).dropDuplicates(["fp"]).select("doc.*"))
+    return chosen_rows(rows, winners.select("first.fp", *id_key("first.first_id")), "fp")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
