@@ -70,8 +70,8 @@ NATIONAL_GRID = TransverseMercator()
 
 
 def utm_zone_grid(zone: int) -> TransverseMercator:
-    """UTM parameters of a northern-hemisphere zone on GRS80."""
-    return TransverseMercator(lon0_deg=zone * 6.0 - 183.0)
+    """UTM parameters of a northern-hemisphere zone on WGS84."""
+    return TransverseMercator(inv_f=298.257223563, lon0_deg=zone * 6.0 - 183.0)
 
 
 def utm_zone_of(lon_deg: float) -> int:
