@@ -12,6 +12,7 @@ from collections.abc import Iterable
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 WIDE_GAP = re.compile(f"[{SPACE}] ")
+LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 MARKS = ".,;:!?"
 MOST_CACHED = 500_000
 
@@ -33,10 +34,10 @@ class _Known(dict):
         self.tokenizer, self.prefix, self.parts = tokenizer, prefix, self if parts is None else parts
 
     def __missing__(self, piece: str) -> bytes:
-        line, _, rest = piece.partition("\n")
+        first, *lines = LINE_END.split(piece)
         word = piece.rstrip(MARKS)
-        if line and rest and not line[-1].isspace() and not rest[0].isspace():
-            found = self[line] + self.parts["\n"] + self.parts[rest]
+        if lines:
+            found = self.parts["\n"].join([self[first], *map(self.parts.__getitem__, lines)])
         elif word != piece and word[-1:].isalpha():
             found = self[word] + self.parts[piece[len(word):]]
         else:

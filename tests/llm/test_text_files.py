@@ -18,7 +18,7 @@ from blightcast.llm.losertree import merge_runs
 from blightcast.llm.packing import hilbert_key, pack_documents
 from blightcast.llm.sharding import shard_documents, shuffled_position
 from blightcast.llm.tokenfiles import read_token_files, write_token_files
-from blightcast.llm.tokens import default_tokenizer
+from blightcast.llm.tokens import default_tokenizer, encoder
 
 ODD = [None, "", " ", "A b", "a B", "a b", "it's 1２ ☃️ 'll\n\n  x", "<|endoftext|>", "word " * 3000, "é" * 5000, "a\r\n\tb", "a b"]
 
@@ -126,6 +126,12 @@ def test_token_files_round_trip(spark):
         at += row.n_tokens
 
 
+def test_long_stretches_without_blanks_match_the_library():
+    lines = "\n".join(f"word{i % 700}," for i in range(5000))
+    for text in (lines, f"two words\n{lines}\n", f"\n{lines}\n\n{lines}\r\nend.", "a\x1c\nb\nc\n\x1cd\n\u3000e\n.\n'll"):
+        assert np.frombuffer(encoder(default_tokenizer()).encode(text), "<u4").tolist() == reference_ids(text)
+
+
 def test_packing_covers_every_id_without_padding(spark):
     sequences, texts = {}, {}
     for row in pack_documents(documents(spark).where("doc_id is not null and text is distinct from 'A b'"), default_tokenizer(), 1).collect():
