@@ -18,7 +18,6 @@ from blightcast.session import cut_lineage
 
 END = "\r\n"
 RECORDS_PER_FILE = 5000
-MOST_BROADCAST = 100_000
 CAPTURES_PER_RANGE = 100_000
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = ("url_key string, captured string, page_id long, record_type string, payload_digest string, "
@@ -45,12 +44,14 @@ def records(pages: DataFrame, captured: Column, least: int = 0) -> DataFrame:
     rows = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "%20").alias("url"),
                         text.alias("html"), payload_digest(text).alias("digest"), F.octet_length(text).alias("size"),
                         F.date_format(captured, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured"))
-    digests = pages.select("page_id", payload_digest(text).alias("digest"), F.octet_length(text).alias("size"))
-    repeated = cut_lineage(digests.where(F.col("size") >= least).groupBy("digest")
-                .agg(F.min("page_id").alias("first_id"), F.count("*").alias("rows")).where("rows > 1").drop("rows"))
-    if repeated.count() <= MOST_BROADCAST:  # else payloads are shuffled to their digests
-        repeated = F.broadcast(repeated)
-    joined = rows.join(repeated, "digest", "left")
+    digests = cut_lineage(pages.select("page_id", payload_digest(text).alias("digest"), F.octet_length(text).alias("size"))
+                          .where(F.col("size") >= least))
+    repeated = (digests.groupBy("digest", "size").agg(F.min("page_id").alias("first_id"), F.count("*").alias("rows"))
+                .where("rows > 1").select("digest", "first_id"))
+    # payloads meet their first_id by page_id as well, so the copies of a frequent one are spread over all tasks
+    firsts = digests.join(repeated, "digest").select(
+        F.col("digest").alias("own_digest"), F.col("page_id").alias("own_id"), "first_id").distinct()
+    joined = rows.join(firsts, (F.col("digest") == F.col("own_digest")) & F.col("page_id").eqNullSafe(F.col("own_id")), "left")
     again = F.col("first_id").isNotNull() & ~F.col("first_id").eqNullSafe(F.col("page_id"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(END))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}Content-Length: "),

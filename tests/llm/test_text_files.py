@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from blightcast.llm import fuse
-from blightcast.llm.archives import merge_index, read_archives, write_archives
+from blightcast.llm.archives import merge_index, read_archives, records, write_archives
 from blightcast.llm.bytepairs import BytePairs, decode_ids, default_ranks, encode_texts, round_trip, token_ends
 from blightcast.llm.eliasfano import EliasFano, encode
 from blightcast.llm.exactdedup import drop_duplicates, even_ids, find_duplicates
@@ -174,6 +174,23 @@ def test_archives_round_trip(spark):
         assert (row.record_type, row.refers_to) == (("response", None) if origin == page_id else ("revisit", origin))
 
 
+def test_copies_of_a_page_are_spread_among_many_repeated_ones(spark):
+    page = F.when(F.col("id") < 5000, F.lit("<p>hot</p>")).otherwise((F.col("id") / 2).cast("long").cast("string"))
+    pages = spark.range(210_000).select(F.col("id").alias("page_id"), F.lit("http://a.org/").alias("url"), page.alias("html"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        hot = base64.b32encode(sha1(b"<p>hot</p>").digest()).decode()
+        found = records(pages, F.lit(None).cast("timestamp")).where(F.col("value").contains(hot))
+        counts = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(counts) == 5000 and max(counts) < 2500
+
+
 def test_checksums_are_unsigned(spark):
     row = shard_documents(spark.createDataFrame([(1, "wheat rust")], "doc_id long, text string")).first()
     assert row.text_crc32 == zlib.crc32(b"wheat rust")
