@@ -63,7 +63,8 @@ def close_links(prints: DataFrame, distance: int = 2, blocks: int = 5) -> DataFr
     near copies would make their number explode: each fingerprint meets the
     others at itself and at its one-bit neighbours, where two of them come
     together exactly if they are at most two bits apart, and at most 65 can.
-    Each meeting gives links to its smallest member, checked bit by bit.
+    Each meeting gives links to its smallest member, checked bit by bit; for
+    one bit, to the member that the others are neighbours of, if there is one.
     """
     if distance not in (1, 2):
         raise ValueError("distance must be 1 or 2")
@@ -76,7 +77,8 @@ def close_links(prints: DataFrame, distance: int = 2, blocks: int = 5) -> DataFr
     meetings = (near.select("fp", F.explode(flips).alias("flip"))
                 .groupBy(F.col("fp").bitwiseXOR(F.col("flip")).alias("point"))
                 .agg(F.sort_array(F.collect_list("fp")).alias("fps")).where(F.size("fps") > 1))
-    return (meetings.select(F.col("fps")[0].alias("v"), F.explode("fps").alias("u"))
+    centre = F.col("fps")[0] if distance == 2 else F.when(F.array_contains("fps", F.col("point")), F.col("point"))
+    return (meetings.select(centre.alias("v"), F.explode("fps").alias("u"))
             .where(F.col("u") != F.col("v"))
             .where(F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= distance).distinct())
 

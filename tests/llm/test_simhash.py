@@ -50,9 +50,10 @@ def test_groups_match_all_pairs(spark):
     assert [found[i].component_id for i in range(len(texts))] == plain_groups(prints, 2)
 
 
-def test_links_keep_every_chain(spark):
+@pytest.mark.parametrize("distance", [1, 2])
+def test_links_keep_every_chain(spark, distance):
     rng = random.Random(5)
-    prints = []
+    prints = [4, 9, 12, 13]
     for _ in range(25):
         value = rng.getrandbits(64)
         for _ in range(12):
@@ -61,9 +62,9 @@ def test_links_keep_every_chain(spark):
                 value ^= 1 << rng.randrange(64)
     prints = sorted(set(prints))
     signed = [p - (1 << 64) if p >> 63 else p for p in prints]
-    links = close_links(spark.createDataFrame([(p,) for p in signed], "fp long"))
+    links = close_links(spark.createDataFrame([(p,) for p in signed], "fp long"), distance)
     found = {r.node: r.root for r in connected_components(links).collect()}
-    expected = plain_groups(prints, 2)
+    expected = plain_groups(prints, distance)
     for i, p in enumerate(signed):
         members = {signed[j] for j in range(len(signed)) if expected[j] == expected[i]}
         assert found.get(p, p) == min(members)
