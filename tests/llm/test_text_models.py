@@ -102,6 +102,14 @@ def test_ngram_scores(spark):
     assert score_texts(docs.limit(0)).count() == 0
 
 
+def test_longer_runs_predict_what_pairs_cannot(spark):
+    cycle = "a a b b ".split() * 12
+    docs = spark.createDataFrame([(i, " ".join(cycle[i % 4:i % 4 + 40])) for i in range(200)], DOCS)
+    pairs, runs = ({r.doc_id: r.score for r in score_texts(docs, order).collect()} for order in (2, 3))
+    assert all(runs[i] > 0.4 * pairs[i] for i in range(200))
+    assert all(math.isclose(runs[i], runs[i % 4], rel_tol=1e-9) for i in range(200))
+
+
 def test_weights_follow_the_better_estimate():
     weights = learn_weights(np.array([[5, -1, -30], [5, -2, -30]]), np.array([500, 500]), 1e-6)
     assert weights[5, 0] > 0.95 and np.allclose(weights.sum(axis=1), 1)
