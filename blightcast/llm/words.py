@@ -18,15 +18,18 @@ def lowered(text: str | None) -> bytes:
     return (text or "").encode("utf-8").lower()
 
 
-def word_blocks(data: bytes) -> Iterator[list[bytes]]:
-    """The words of ``data`` in order, in lists that stay small for very long texts."""
+def word_blocks(data: bytes, word: re.Pattern = WORD, gap: re.Pattern = GAP) -> Iterator[list[bytes]]:
+    """The words of ``data`` in order, in lists that stay small for very long texts.
+
+    ``gap`` matches any byte that no ``word`` holds.
+    """
     start = 0
     while start < len(data):
         end = min(len(data), start + BLOCK_BYTES)
         if end < len(data):
-            gap = GAP.search(data, end)
-            end = gap.start() if gap else len(data)
-        yield WORD.findall(data, start, end)
+            cut = gap.search(data, end)
+            end = cut.start() if cut else len(data)
+        yield word.findall(data, start, end)
         start = end
 
 
