@@ -4,14 +4,14 @@ Nearest neighbours are an exact k-nearest-neighbour join expressed as
 equi-joins on grid cells.  Each query point looks at the 3 x 3 block of cells
 around its own cell; its answer is final once the k-th distance is at most the
 cell size, because every point outside the block is farther than that.  Points
-left unresolved are retried with a doubled cell, until the cell covers the
-extent of all candidates.  No pair outside the searched blocks is formed.
+left unresolved are retried with wider cells, until they have met every
+candidate.  No pair outside the searched blocks is formed.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from blightcast.functions import geo
 from blightcast.session import cut_lineage
 
+WORLD = 1e9  # wider than any planar grid, in metres
+
 
 def coordinate_prefix_ok(text, length: int):
     """The first ``length`` characters read as a plain decimal number."""
@@ -50,11 +52,6 @@ def validate_coordinates(docs: DataFrame, northing: str = "northing", easting: s
             .drop("_n_m", "_e_m"))
 
 
-def _cells(x: str, y: str, size: float):
-    return (F.floor(F.col(x) / F.lit(size)).cast("long"),
-            F.floor(F.col(y) / F.lit(size)).cast("long"))
-
-
 def nearest_neighbours(points: DataFrame, candidates: DataFrame, point_keys: Sequence[str],
                        candidate_key: str, k: int, group_cols: Sequence[str] = (),
                        max_dist: float | None = None, base_cell: float | None = None,
@@ -67,67 +64,52 @@ def nearest_neighbours(points: DataFrame, candidates: DataFrame, point_keys: Seq
     parameter or the same day).  Returns ``point_keys, group_cols, rank,
     candidate_key, distance`` for ranks 1..k, ordered by distance then
     candidate key; with ``max_dist`` only distances strictly below it count,
-    so a point may get fewer than k rows.  Without ``base_cell`` the first cell
-    is sized so that a typical group holds about 2k candidates per cell, which
-    resolves most points in the first pass.
+    so a point may get fewer than k rows.
+
+    Cells are as wide as the density of the group asks for (about 2k candidates
+    in each) unless ``base_cell`` is given.  A point is done once its k-th
+    candidate is nearer than a cell is wide, or once it has met its whole group;
+    the few others look again in cells four times as wide.
     """
-    groups = list(group_cols)
-    keys = [*point_keys, *groups]
-    # Both inputs are read by every pass; materialise them once.
-    cand = cut_lineage(candidates.select(*groups, candidate_key, F.col(x).alias("_cx"),
-                                         F.col(y).alias("_cy")))
-    pts = cut_lineage(points.select(*keys, F.col(x).alias("_px"), F.col(y).alias("_py")))
-    cb = cand.agg(F.min("_cx"), F.max("_cx"), F.min("_cy"), F.max("_cy"),
-                  F.count(F.lit(1))).first()
-    pb = pts.agg(F.min("_px"), F.max("_px"), F.min("_py"), F.max("_py")).first()
-    key_type = cand.schema[candidate_key].dataType
-    if cb[0] is None or pb[0] is None:
-        return pts.select(*keys, F.lit(None).cast("int").alias("rank"),
-                          F.lit(None).cast(key_type).alias(candidate_key),
-                          F.lit(None).cast("double").alias("distance")).limit(0)
-    extent = max(max(cb[1], pb[1]) - min(cb[0], pb[0]), max(cb[3], pb[3]) - min(cb[2], pb[2]), 1.0)
-    if base_cell is None:
-        per_group = cand.groupBy(*groups).count() if groups else None
-        typical = (per_group.agg(F.percentile_approx("count", 0.5)).first()[0]
-                   if per_group is not None else cb[4])
-        area = max(cb[1] - cb[0], 1.0) * max(cb[3] - cb[2], 1.0)
-        base_cell = math.sqrt(2.0 * k * area / max(typical or 1, 1))
-    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    groups, keys = [*group_cols, "_all"], [*point_keys, *group_cols]
+    # Every pass reads the candidates; materialise them once.
+    cand = cut_lineage(candidates.select(*group_cols, candidate_key, F.lit(0).alias("_all"),
+                                         F.col(x).alias("_cx"), F.col(y).alias("_cy")))
+    bounds = cand.groupBy(*groups).agg(
+        F.count("*").alias("_size"), F.min("_cx").alias("_x0"), F.max("_cx").alias("_x1"),
+        F.min("_cy").alias("_y0"), F.max("_cy").alias("_y1"))
+    area = F.greatest(F.col("_x1") - F.col("_x0"), F.lit(1.0)) * F.greatest(F.col("_y1") - F.col("_y0"), F.lit(1.0))
+    # A group no larger than what nine cells would hold anyway is one cell.
+    width = F.when(F.col("_size") <= 18 * k, F.lit(WORLD)).otherwise(F.sqrt(2.0 * k * area / F.col("_size")))
+    bounds = bounds.withColumn("_cell", F.lit(float(base_cell)) if base_cell else width)
+    # How far a point must look to meet every candidate that counts.
+    reach = F.greatest(F.col("_px") - F.col("_x0"), F.col("_x1") - F.col("_px"),
+                       F.col("_py") - F.col("_y0"), F.col("_y1") - F.col("_py"))
+    if max_dist is not None:
+        reach = F.least(reach, F.lit(float(max_dist)))
+    pending = (points.select(*keys, F.lit(0).alias("_all"), F.col(x).alias("_px"), F.col(y).alias("_py"))
+               .join(bounds, groups).select(*keys, "_all", "_px", "_py", "_size", "_cell", reach.alias("_reach")))
+    placed = cand.join(bounds.select(*groups, "_cell"), groups)
+    around = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    every = Window.partitionBy(*keys)
     results = []
-    pending = pts
-    cell = float(base_cell)
     while True:
-        final_level = cell >= extent or (max_dist is not None and cell >= max_dist)
-        cx, cy = _cells("_px", "_py", cell)
-        probes = (pending.withColumn("_dx", F.explode(offsets))
-                  .withColumn("_dy", F.explode(offsets))
-                  .withColumn("_gx", F.col("_dx") + cx).withColumn("_gy", F.col("_dy") + cy)
-                  .drop("_dx", "_dy"))
-        ccx, ccy = _cells("_cx", "_cy", cell)
-        placed = cand.withColumn("_gx", ccx).withColumn("_gy", ccy)
-        pairs = probes.join(placed, [*groups, "_gx", "_gy"])
-        pairs = pairs.withColumn("distance", F.hypot(F.col("_px") - F.col("_cx"),
-                                                     F.col("_py") - F.col("_cy")))
+        pending = cut_lineage(pending)
+        if results and pending.isEmpty():
+            return reduce(DataFrame.unionByName, results)
+        cell = F.col("_cell") * F.lit(4.0 ** len(results))
+        probes = (pending.withColumn("_gx", F.explode(around)).withColumn("_gy", F.explode(around))
+                  .withColumn("_gx", F.col("_gx") + F.floor(F.col("_px") / cell))
+                  .withColumn("_gy", F.col("_gy") + F.floor(F.col("_py") / cell)))
+        tiles = placed.select(*groups, candidate_key, "_cx", "_cy", F.floor(F.col("_cx") / cell).alias("_gx"),
+                              F.floor(F.col("_cy") / cell).alias("_gy"))
+        pairs = probes.join(tiles, [*groups, "_gx", "_gy"]).withColumn(
+            "distance", F.hypot(F.col("_px") - F.col("_cx"), F.col("_py") - F.col("_cy")))
         if max_dist is not None:
             pairs = pairs.where(F.col("distance") < F.lit(max_dist))
-        w = Window.partitionBy(*keys).orderBy("distance", candidate_key)
-        ranked = (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-                  .select(*keys, F.col("rank").cast("int").alias("rank"), candidate_key,
-                          "distance"))
-        if final_level:
-            results.append(ranked)
-            break
-        ranked = cut_lineage(ranked)
-        done = (ranked.groupBy(*keys)
-                .agg(F.max("rank").alias("_found"), F.max("distance").alias("_kth"))
-                .where((F.col("_found") >= k) & (F.col("_kth") <= F.lit(cell)))
-                .select(*keys))
-        results.append(ranked.join(done, keys, "left_semi"))
-        pending = cut_lineage(pending.join(done, keys, "left_anti"))
-        if pending.isEmpty():
-            break
-        cell *= 2.0
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        nearest = pairs.withColumn("rank", F.row_number().over(every.orderBy("distance", candidate_key))).where(F.col("rank") <= k)
+        found, farthest = F.count("*").over(every), F.max("distance").over(every)
+        done = (cell >= F.col("_reach")) | (found == F.col("_size")) | ((found == k) & (farthest <= cell))
+        nearest = cut_lineage(nearest.withColumn("_done", done)).where("_done")
+        results.append(nearest.select(*keys, F.col("rank").cast("int").alias("rank"), candidate_key, "distance"))
+        pending = pending.where(cell < F.col("_reach")).join(nearest.where("rank = 1").select(*keys), keys, "left_anti")

@@ -52,9 +52,12 @@ def location_neighbours(spark: SparkSession, root: str, k: int = P.NEAREST_K,
 
 def clean_readings(spark: SparkSession, root: str, start: str | None = P.PERIOD_START,
                    end: str | None = P.PERIOD_END, stations_used: DataFrame | None = None,
-                   ) -> DataFrame:
-    """Normalised readings, optionally only of the (param, station) pairs in use."""
-    raw = tables.station_readings(spark, root)
+                   readings: DataFrame | None = None) -> DataFrame:
+    """Normalised readings, optionally only of the (param, station) pairs in use.
+
+    Without ``readings`` these are the ones of the running delivery.
+    """
+    raw = readings if readings is not None else tables.station_readings(spark, root)
     if stations_used is not None:
         # Bounded by the station catalogue, so the semi-join side is broadcast.
         raw = raw.join(F.broadcast(stations_used.select("param_id", "station_key").distinct()),
@@ -80,14 +83,23 @@ def weather_at_locations(spark: SparkSession, root: str, pairs=P.WEATHER_PAIRS,
                          k: int = P.NEAREST_K, start: str = P.PERIOD_START,
                          end: str = P.PERIOD_END, targets: DataFrame | None = None,
                          locations: DataFrame | None = None) -> DataFrame:
-    """Trailing-week weather per (location, param, agg, day) at observation days."""
+    """Trailing-week weather per (location, param, agg, day) at observation days.
+
+    Readings of the backfill count like those of the running delivery.  Only
+    days that some observation looks back on are shuffled; the list of them is
+    as long as the period at most, so it is broadcast.
+    """
     params = sorted({p for p, _ in pairs})
+    locs = cut_lineage(locations if locations is not None else field_locations(spark, root))
     # The neighbour table is small (locations x parameters x k) and used twice.
-    nb = cut_lineage(location_neighbours(spark, root, k, start, end, params, locations=locations))
-    daily = daily_weather(spark, root, start, end, stations_used=nb)
+    nb = cut_lineage(location_neighbours(spark, root, k, start, end, params, locations=locs))
     tgt = targets if targets is not None else observation_days(spark, root, start, end)
-    locs = locations if locations is not None else field_locations(spark, root)
-    tgt = tgt.join(locs.select(*LOCATION), list(LOCATION), "left_semi")
+    tgt = cut_lineage(tgt.join(locs.select(*LOCATION), list(LOCATION), "left_semi"))
+    days = tgt.select(F.explode(F.sequence(F.date_sub("day", 6), "day")).alias("day")).distinct()
+    raw = tables.all_readings(spark, root).withColumn("day", F.to_date(wx.reading_time(
+        F.col("obs_day"), F.col("obs_time"), F.col("period_from"))))
+    raw = raw.join(F.broadcast(days), "day", "left_semi").drop("day")
+    daily = wx.station_daily(clean_readings(spark, root, start, end, nb, raw))
     return wx.location_day_weather(tgt, nb, daily, pairs, LOCATION)
 
 
@@ -134,14 +146,17 @@ def normalize_readings(spark: SparkSession, root: str) -> DataFrame:
     return clean_readings(spark, root).select("station_key", "param_id", "ts", "value", "quality")
 
 
-def _readings_cte(start: str = P.PERIOD_START, end: str = P.PERIOD_END) -> str:
+ALL_READINGS_SQL = "(SELECT * FROM station_readings UNION ALL BY NAME SELECT * FROM station_backfill)"
+
+
+def _readings_cte(start: str = P.PERIOD_START, end: str = P.PERIOD_END, source: str = "station_readings") -> str:
     return f"""timed AS (
   SELECT station_key, param_id,
          coalesce(CASE WHEN obs_day IS NOT NULL AND obs_time IS NOT NULL
                        THEN try_strptime(CAST(obs_day AS VARCHAR) || ' ' || obs_time, '%Y-%m-%d %H:%M:%S') END,
                   period_from) AS ts,
          value, quality, loaded_at
-  FROM station_readings),
+  FROM {source}),
 readings AS (
   SELECT station_key, param_id, ts, value, quality FROM (
     SELECT *, row_number() OVER (PARTITION BY station_key, param_id, ts
@@ -163,8 +178,8 @@ def station_daily_summary(spark: SparkSession, root: str) -> DataFrame:
         "n_values")
 
 
-def _daily_cte(start: str = P.PERIOD_START, end: str = P.PERIOD_END) -> str:
-    return _readings_cte(start, end) + """,
+def _daily_cte(start: str = P.PERIOD_START, end: str = P.PERIOD_END, source: str = "station_readings") -> str:
+    return _readings_cte(start, end, source) + """,
 daily AS (
   SELECT station_key, param_id, CAST(ts AS DATE) AS day, min(value) AS min_value,
          max(value) AS max_value, coalesce(sum(value), 0) AS sum_value, avg(value) AS mean_value,
@@ -195,7 +210,7 @@ def _weekly_sql(pairs, k: int = P.NEAREST_K, start: str = P.PERIOD_START,
             FROM latest_gradings g JOIN locs USING (northing, easting)
             WHERE g.obs_date BETWEEN DATE '{start}' AND DATE '{end}'"""
     return f"""WITH {head},
-{_daily_cte(start, end)},
+{_daily_cte(start, end, ALL_READINGS_SQL)},
 locs AS ({locs}),
 st AS (SELECT param_id, station_key, {_ST_E} AS x, {_ST_N} AS y FROM station_catalog
        WHERE network = 'CORE' AND valid_from_ms < {wx.epoch_ms(start)} AND valid_to_ms > {wx.epoch_ms(end)}),

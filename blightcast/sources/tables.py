@@ -109,6 +109,7 @@ PEST_CATALOG_SCHEMA = T.StructType([
 SCHEMAS = {
     "survey_docs": SURVEY_DOC_SCHEMA,
     "station_readings": STATION_READING_SCHEMA,
+    "station_backfill": STATION_READING_SCHEMA,
     "station_catalog": STATION_CATALOG_SCHEMA,
     "archive_lines": ARCHIVE_LINE_SCHEMA,
     "grid_weather": GRID_WEATHER_SCHEMA,
@@ -137,6 +138,11 @@ def station_readings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "station_readings")
 
 
+def all_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings of both deliveries: the running one and the later backfill of daily values."""
+    return station_readings(spark, root).unionByName(read_table(spark, root, "station_backfill"))
+
+
 def station_catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "station_catalog")
 

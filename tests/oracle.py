@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("survey_docs", "station_readings", "station_catalog", "archive_lines", "grid_weather",
+TABLES = ("survey_docs", "station_readings", "station_backfill", "station_catalog", "archive_lines", "grid_weather",
           "susceptibility", "pest_catalog")
 
 
