@@ -1,28 +1,19 @@
-"""Model training and scoring on distributed DataFrames.
+"""MLlib trees and forests on distributed rows, with features and target scaled by training rows.
 
-Training rows never leave the executors: MLlib estimators train where the
-data lives, the quantile booster fits one MLlib tree per round on the pinball
-gradient and takes leaf values from grouped quantiles, and the feed-forward
-regressor trains data-parallel (each partition runs local mini-batch steps
-from broadcast weights; the Spark driver averages the partition weights each epoch,
-weighted by rows).  Only weights, bounds and small summaries reach the driver.
+Rows never leave the executors; only models and bounds reach the Spark driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor,
-                                   RandomForestRegressor)
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blightcast.operators import features as feat
-from blightcast.session import cut_lineage
 
 FEATURES = "features"
 
@@ -49,19 +40,6 @@ class Scaler:
         return feat.minmax_unscale(c, lo, hi)
 
 
-def gbt_regressor(preset: str = "hist", seed: int = 0, max_iter: int = 100) -> GBTRegressor:
-    """Boosted regression trees in two presets.
-
-    ``hist``: learning rate 0.1, at least 20 rows per leaf, 255 bins.
-    ``xgb``: learning rate 0.3, depth 6.
-    """
-    if preset == "xgb":
-        return GBTRegressor(maxIter=max_iter, stepSize=0.3, maxDepth=6, seed=seed,
-                            featuresCol=FEATURES, labelCol="_y")
-    return GBTRegressor(maxIter=max_iter, stepSize=0.1, minInstancesPerNode=20, maxBins=255,
-                        seed=seed, featuresCol=FEATURES, labelCol="_y")
-
-
 def forest_regressor(num_trees: int = 100, seed: int = 0) -> RandomForestRegressor:
     """Random forest of fully grown trees (MLlib's depth limit), all features per split."""
     return RandomForestRegressor(numTrees=num_trees, featureSubsetStrategy="all", maxDepth=30,
@@ -92,220 +70,3 @@ def fit_predict(estimator, train: DataFrame, test: DataFrame, features: Sequence
     out = pred.join(raw_actual, list(keys)).select(
         *keys, "actual", scaler.unscale(F.col("prediction"), target).alias("predicted"))
     return model, out
-
-
-# --- quantile boosting ---------------------------------------------------------------
-
-def fit_quantile_booster(train: DataFrame, features: Sequence[str], label: str, quantile: float,
-                         rounds: int = 30, learning_rate: float = 0.2, max_depth: int = 4,
-                         min_rows: int = 10, seed: int = 0):
-    """Gradient boosting on the pinball loss at ``quantile`` with MLlib trees.
-
-    Each round fits a regression tree to the negative pinball gradient (q above
-    the current prediction, q - 1 below) and sets each leaf to the
-    ``quantile`` of the residuals of its rows.  Returns the base value and the
-    list of (tree model, leaf value map) rounds.
-    """
-    base = train.agg(F.percentile(label, quantile)).first()[0] or 0.0
-    cur = assemble(train, features).select(FEATURES, F.col(label).alias("_label")).withColumn(
-        "_f", F.lit(float(base)))
-    cur = cut_lineage(cur)
-    stages = []
-    for r in range(rounds):
-        grad = F.when(F.col("_label") > F.col("_f"), F.lit(quantile)).otherwise(
-            F.lit(quantile - 1.0))
-        step = cur.withColumn("_g", grad)
-        tree = DecisionTreeRegressor(maxDepth=max_depth, minInstancesPerNode=min_rows,
-                                     featuresCol=FEATURES, labelCol="_g", leafCol="_leaf",
-                                     seed=seed + r).fit(step)
-        leaves = tree.transform(step)
-        values = leaves.groupBy("_leaf").agg(
-            F.percentile(F.col("_label") - F.col("_f"), quantile).alias("_v"))
-        leaf_map = {row["_leaf"]: float(row["_v"]) for row in values.collect()}
-        stages.append((tree, leaf_map))
-        # The leaf map has one entry per leaf (at most 2^depth), so it is broadcast.
-        lm = cur.sparkSession.createDataFrame(list(leaf_map.items()), "_leaf double, _v double")
-        cur = cut_lineage(leaves.join(F.broadcast(lm), "_leaf").select(
-            FEATURES, "_label", (F.col("_f") + F.lit(learning_rate) * F.col("_v")).alias("_f")))
-    return float(base), learning_rate, stages
-
-
-def predict_quantile_booster(booster, df: DataFrame, features: Sequence[str],
-                             keys: Sequence[str]) -> DataFrame:
-    base, lr, stages = booster
-    cur = assemble(df, features).select(*keys, FEATURES).withColumn("_f", F.lit(base))
-    spark = df.sparkSession
-    for tree, leaf_map in stages:
-        tree = tree.copy()
-        tree.setLeafCol("_leaf")
-        lm = spark.createDataFrame(list(leaf_map.items()), "_leaf double, _v double")
-        cur = (tree.transform(cur.drop("prediction")).join(F.broadcast(lm), "_leaf")
-               .select(*keys, FEATURES, (F.col("_f") + F.lit(lr) * F.col("_v")).alias("_f")))
-    return cur.select(*keys, F.col("_f").alias("prediction"))
-
-
-# --- data-parallel feed-forward regressor ------------------------------------------------
-
-ACTIVATIONS = {
-    "identity": (lambda z: z, lambda z, a: np.ones_like(z)),
-    "relu": (lambda z: np.maximum(z, 0), lambda z, a: (z > 0).astype(float)),
-    "leaky_relu": (lambda z: np.where(z > 0, z, 0.01 * z),
-                   lambda z, a: np.where(z > 0, 1.0, 0.01)),
-    "sigmoid": (lambda z: 1 / (1 + np.exp(-z)), lambda z, a: a * (1 - a)),
-    "elu": (lambda z: np.where(z > 0, z, np.expm1(np.minimum(z, 0))),
-            lambda z, a: np.where(z > 0, 1.0, a + 1)),
-    "swish": (lambda z: z / (1 + np.exp(-z)),
-              lambda z, a: (1 / (1 + np.exp(-z))) * (1 + z * (1 - 1 / (1 + np.exp(-z))))),
-}
-
-LOSSES = {
-    "mse": (lambda e: e * e, lambda e: 2 * e),
-    "huber": (lambda e: np.where(np.abs(e) <= 0.1, 0.5 * e * e, 0.1 * (np.abs(e) - 0.05)),
-              lambda e: np.where(np.abs(e) <= 0.1, e, 0.1 * np.sign(e))),
-    "log_cosh": (lambda e: np.abs(e) + np.log1p(np.exp(-2 * np.abs(e))) - np.log(2),
-                 lambda e: np.tanh(e)),
-}
-
-
-@dataclass
-class MLPConfig:
-    hidden: Sequence[int] = (128, 64, 32)
-    activation: str = "relu"
-    loss: str = "mse"
-    learning_rate: float = 0.001
-    dropout: float = 0.0
-    epochs: int = 10
-    batch_size: int = 32
-    clip_output: bool = False
-    seed: int = 0
-    extra: dict = field(default_factory=dict)
-
-
-def _init_weights(sizes: Sequence[int], seed: int) -> list[np.ndarray]:
-    rng = np.random.default_rng(seed)
-    params = []
-    for fan_in, fan_out in zip(sizes[:-1], sizes[1:]):
-        params.append(rng.normal(0, np.sqrt(2.0 / fan_in), (fan_in, fan_out)))
-        params.append(np.zeros(fan_out))
-    return params
-
-
-def _forward(params, x, act, dropout=0.0, rng=None):
-    outs = [x]
-    pre = []
-    h = x
-    n_layers = len(params) // 2
-    for i in range(n_layers):
-        z = h @ params[2 * i] + params[2 * i + 1]
-        pre.append(z)
-        if i < n_layers - 1:
-            h = ACTIVATIONS[act][0](z)
-            if dropout > 0 and rng is not None:
-                mask = (rng.random(h.shape) >= dropout) / (1 - dropout)
-                h = h * mask
-        else:
-            h = z
-        outs.append(h)
-    return pre, outs
-
-
-def _adam_epoch(params, x, y, cfg: MLPConfig, state, rng):
-    """One shuffled pass of Adam mini-batch steps over local rows."""
-    act_d = ACTIVATIONS[cfg.activation][1]
-    loss_d = LOSSES[cfg.loss][1]
-    m, v, t = state
-    order = rng.permutation(len(x))
-    n_layers = len(params) // 2
-    for start in range(0, len(x), cfg.batch_size):
-        idx = order[start:start + cfg.batch_size]
-        pre, outs = _forward(params, x[idx], cfg.activation, cfg.dropout, rng)
-        delta = loss_d(outs[-1][:, 0] - y[idx])[:, None] / len(idx)
-        grads = [None] * len(params)
-        for i in reversed(range(n_layers)):
-            grads[2 * i] = outs[i].T @ delta
-            grads[2 * i + 1] = delta.sum(axis=0)
-            if i > 0:
-                delta = (delta @ params[2 * i].T) * act_d(pre[i - 1], outs[i])
-        t += 1
-        for j, g in enumerate(grads):
-            m[j] = 0.9 * m[j] + 0.1 * g
-            v[j] = 0.999 * v[j] + 0.001 * g * g
-            mh = m[j] / (1 - 0.9 ** t)
-            vh = v[j] / (1 - 0.999 ** t)
-            params[j] = params[j] - cfg.learning_rate * mh / (np.sqrt(vh) + 1e-8)
-    return params, (m, v, t)
-
-
-def fit_mlp_regressor(train: DataFrame, features: Sequence[str], label: str, cfg: MLPConfig,
-                      partitions: int | None = None) -> list[np.ndarray]:
-    """Train a feed-forward regressor data-parallel by per-round weight averaging.
-
-    Each round (one epoch), the current weights are broadcast; every partition
-    runs one local epoch of Adam mini-batch steps on its rows and returns its
-    weights and row count; the Spark driver averages them weighted by rows
-    (federated averaging, McMahan et al., 2017).
-    """
-    spark = train.sparkSession
-    parts = partitions or max(1, min(8, spark.sparkContext.defaultParallelism))
-    data = cut_lineage(train.select(*[F.col(c).cast("double") for c in features],
-                                    F.col(label).cast("double").alias("_y"))
-                       .repartition(parts))
-    sizes = [len(features), *cfg.hidden, 1]
-    params = _init_weights(sizes, cfg.seed)
-    shapes = [p.shape for p in params]
-    cols = list(features)
-    for epoch in range(cfg.epochs):
-        bc = spark.sparkContext.broadcast([p.copy() for p in params])
-        seed = cfg.seed * 1000 + epoch
-
-        def local_round(batches, bc=bc, seed=seed):
-            frames = list(batches)
-            if not frames:
-                return
-            pdf = pd.concat(frames)
-            if len(pdf) == 0:
-                return
-            x = pdf[cols].to_numpy(dtype=float)
-            y = pdf["_y"].to_numpy(dtype=float)
-            w = [p.copy() for p in bc.value]
-            state = ([np.zeros_like(p) for p in w], [np.zeros_like(p) for p in w], 0)
-            rng = np.random.default_rng(seed + int(abs(x.sum() * 1000)) % 100000)
-            w, _ = _adam_epoch(w, x, y, cfg, state, rng)
-            flat = np.concatenate([p.ravel() for p in w])
-            yield pd.DataFrame({"n": [len(pdf)], "w": [flat.tolist()]})
-
-        res = data.mapInPandas(local_round, "n long, w array<double>").collect()
-        if not res:
-            break
-        total = sum(r["n"] for r in res)
-        flat = sum(np.asarray(r["w"]) * r["n"] for r in res) / total
-        params, pos = [], 0
-        for shp in shapes:
-            size = int(np.prod(shp))
-            params.append(flat[pos:pos + size].reshape(shp))
-            pos += size
-        bc.unpersist()
-    return params
-
-
-def predict_mlp(params, df: DataFrame, features: Sequence[str], keys: Sequence[str],
-                activation: str = "relu", clip: bool = False) -> DataFrame:
-    """Score rows with broadcast weights in an Arrow-batched map."""
-    spark = df.sparkSession
-    bc = spark.sparkContext.broadcast(params)
-    cols = list(features)
-    key_list = list(keys)
-
-    def score(batches):
-        for pdf in batches:
-            x = pdf[cols].to_numpy(dtype=float)
-            _, outs = _forward(bc.value, x, activation)
-            p = outs[-1][:, 0]
-            if clip:
-                p = np.clip(p, 0.0, 1.0)
-            out = pdf[key_list].copy()
-            out["prediction"] = p
-            yield out
-
-    schema = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in key_list)
-    return df.select(*key_list, *cols).mapInPandas(score, f"{schema}, prediction double")

@@ -13,14 +13,14 @@ from blightcast.operators import distributions as dist
 from blightcast.operators import features as feat
 from blightcast.operators import metrics, splits, stats
 from blightcast.plans import params as P
-from blightcast.plans.features import (FEATURE_COLUMNS, build_feature_table, label_rows)
+from blightcast.plans.features import (FEATURE_COLUMNS, stored_feature_table, label_rows)
 
 NUMERIC_VARIABLES = (*FEATURE_COLUMNS, "target")
 
 
 def persistence_baseline_cv(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Persistence forecast scored per fold (0-9) and pooled over all rows (fold -1)."""
-    table = splits.group_kfold(build_feature_table(spark, root), "doc_id", k, P.SPLIT_SEED)
+    table = splits.group_kfold(stored_feature_table(spark, root), "doc_id", k, P.SPLIT_SEED)
     return persistence_scores(table)
 
 
@@ -35,28 +35,28 @@ def persistence_scores(table: DataFrame) -> DataFrame:
 
 def loss_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Mean Huber, smooth-L1, log-cosh, pinball, spike and squared loss of persistence."""
-    table = build_feature_table(spark, root)
+    table = stored_feature_table(spark, root)
     return metrics.loss_table(table, F.col("target") / 100.0, F.col("prev_brown_rust") / 100.0)
 
 
 def residual_analysis(spark: SparkSession, root: str, threshold: float = 30.0,
                       bins: int = 30) -> DataFrame:
     """Histogram of persistence residuals on visits with severity above 30."""
-    table = build_feature_table(spark, root).where(F.col("target") > threshold)
+    table = stored_feature_table(spark, root).where(F.col("target") > threshold)
     res = table.select((F.col("prev_brown_rust") - F.col("target")).alias("residual"))
     return dist.equal_width_counts(res, "residual", bins)
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Rising-severity labels against the rule 'rises when it was present last visit'."""
-    labelled = label_rows(build_feature_table(spark, root)).withColumn(
+    labelled = label_rows(stored_feature_table(spark, root)).withColumn(
         "predicted", F.when(F.col("prev_brown_rust") > 0, 1).otherwise(0))
     return metrics.confusion_counts(labelled, "label", "predicted", [0, 1]).select(
         "label", "predicted", "count", "accuracy")
 
 
 def _scored_classes(spark: SparkSession, root: str) -> DataFrame:
-    labelled = label_rows(build_feature_table(spark, root))
+    labelled = label_rows(stored_feature_table(spark, root))
     s = F.col("prev_brown_rust")
     return labelled.select(F.explode(F.array(
         F.struct(F.lit(1).alias("cls"), s.alias("score"), (F.col("label") == 1).alias("pos")),
@@ -78,7 +78,7 @@ def pr_curve(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_correlation(spark: SparkSession, root: str, threshold: float = 0.1) -> DataFrame:
     """Pearson correlation of every variable pair; flags features tied to the target."""
-    table = build_feature_table(spark, root)
+    table = stored_feature_table(spark, root)
     r = stats.pairwise_correlation(table, NUMERIC_VARIABLES)
     flag = ((F.col("var_b") == "target") & (F.col("var_a") != "target")
             & F.coalesce(F.abs("r") >= threshold, F.lit(False)))
@@ -87,7 +87,7 @@ def feature_correlation(spark: SparkSession, root: str, threshold: float = 0.1)
 
 def mutual_information(spark: SparkSession, root: str, k: int = 10, bins: int = 10) -> DataFrame:
     """Binned MI of each feature with the target, averaged over ten training folds."""
-    table = splits.group_kfold(build_feature_table(spark, root), "doc_id", k, P.SPLIT_SEED)
+    table = splits.group_kfold(stored_feature_table(spark, root), "doc_id", k, P.SPLIT_SEED)
     mi = stats.binned_mutual_information(table, FEATURE_COLUMNS, "target", "fold", k, bins)
     band = (F.when(F.col("mi") >= 0.35, "strong").when(F.col("mi") >= 0.1, "moderate")
             .otherwise("weak"))
@@ -95,7 +95,7 @@ def mutual_information(spark: SparkSession, root: str, k: int = 10, bins: int =
 
 
 def _scaled_train(spark: SparkSession, root: str) -> DataFrame:
-    train = build_feature_table(spark, root).where(~F.col("is_test"))
+    train = stored_feature_table(spark, root).where(~F.col("is_test"))
     cols = [*FEATURE_COLUMNS, "target"]
     return feat.apply_minmax(train, feat.minmax_bounds(train, cols))
 

@@ -11,30 +11,36 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blightcast.functions import ranking
+from blightcast.ledger import Ledger
 from blightcast.operators import features as feat
 from blightcast.operators import splits
 from blightcast.plans import params as P
 from blightcast.plans.panels import pest_weather_panel
 from blightcast.session import cut_lineage
-from blightcast.sinks import write_table
 
 SEASON_SUMS = {"rain_std": "rain_sum", "sun_std": "sun_sum"}
 SEASON_MEANS = {"dew_std": "dew_mean", "humidity_std": "humidity_mean", "tmax_std": "temp_max"}
 FEATURE_COLUMNS = ("week", "rain_std", "sun_std", "dew_std", "humidity_std", "tmax_std",
                    "prev_brown_rust", "prev_yellow_rust", "prev_septoria_leaf_blotch",
                    "prev_powdery_mildew", "prev_tan_spot")
+#: What the table is made from, and the edition of the rules that make it; raise it when they change.
+INPUTS = ("survey_docs", "station_catalog", "station_readings", "station_backfill")
+RULES = 1
 TABLE_COLUMNS = ("doc_id", "obs_date", *FEATURE_COLUMNS, "target", "is_test")
 
 
 def feature_rows(panel: DataFrame, pests=P.WHEAT_PESTS, target: str = "brown rust",
-                 test_size: float = 0.2, seed: int = P.SPLIT_SEED) -> DataFrame:
-    """Feature rows from a pest panel: season-to-date weather, lags, target, hold-out."""
+                 test_size: float = 0.2, seed: int = P.SPLIT_SEED, also: tuple[str, ...] = ()) -> DataFrame:
+    """Feature rows from a pest panel: season-to-date weather, lags, target, hold-out.
+
+    Columns of the panel named in ``also`` are kept as well.
+    """
     pest_cols = [p.replace(" ", "_") for p in pests]
     t = feat.season_to_date(panel, "doc_id", "obs_date", SEASON_SUMS, SEASON_MEANS)
     t = feat.lag_columns(t, "doc_id", "obs_date", pest_cols)
     t = t.withColumn("target", F.col(target.replace(" ", "_")))
     lags = [f"prev_{c}" for c in pest_cols]
-    cols = ["doc_id", "obs_date", "week", *SEASON_SUMS, *SEASON_MEANS, *lags, "target"]
+    cols = ["doc_id", "obs_date", "week", *SEASON_SUMS, *SEASON_MEANS, *lags, "target", *also]
     t = t.select(*cols).na.drop()
     return splits.group_holdout(t, "doc_id", test_size, seed).select(*cols, "is_test")
 
@@ -47,15 +53,28 @@ def feature_table(spark: SparkSession, root: str, crop: str = "winter wheat",
     return cut_lineage(feature_rows(panel, pests, target))
 
 
+def feature_ledger(spark: SparkSession, root: str) -> Ledger:
+    """Where the feature table of these landed files belongs."""
+    return Ledger(spark, "feature_table", root, INPUTS, rules=RULES)
+
+
 def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """Winter-wheat feature table with brown rust as target and a grouped hold-out."""
-    return feature_table(spark, root).select(*TABLE_COLUMNS)
+    """Winter-wheat feature table with brown rust as target and a grouped hold-out.
+
+    Written to the shared folder, with the row shares of both sides in ``shares``.
+    """
+    ledger = feature_ledger(spark, root)
+    table = ledger.saved("table", feature_table(spark, root).select(*TABLE_COLUMNS))
+    ledger.record("shares", split_shares(table, "is_test"))
+    return table
 
 
-def write_feature_table(spark: SparkSession, root: str, out_path: str) -> DataFrame:
-    """Write the feature table and return its train and test row shares."""
-    write_table(build_feature_table(spark, root), out_path)
-    return split_shares(spark.read.parquet(out_path), "is_test")
+def stored_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table that was written for the same landed files, or else a new one."""
+    ledger = feature_ledger(spark, root)
+    if "shares" in ledger.finished():
+        return spark.read.parquet(ledger.path("table"))
+    return build_feature_table(spark, root)
 
 
 def split_shares(df: DataFrame, flag: str) -> DataFrame:
@@ -68,7 +87,7 @@ def split_shares(df: DataFrame, flag: str) -> DataFrame:
 
 def group_kfold_assign(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Each series's cross-validation fold (seeded rank mod 10) and its row count."""
-    table = build_feature_table(spark, root)
+    table = stored_feature_table(spark, root)
     counts = table.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_rows"))
     folds = splits.group_kfold(counts, "doc_id", k, P.SPLIT_SEED)
     return folds.select("doc_id", "fold", "n_rows")
@@ -76,7 +95,7 @@ def group_kfold_assign(spark: SparkSession, root: str, k: int = 10) -> DataFrame
 
 def year_holdout(spark: SparkSession, root: str, test_year: int = 2022) -> DataFrame:
     """Rows of one calendar year are test, all other years train; with the test share."""
-    table = build_feature_table(spark, root)
+    table = stored_feature_table(spark, root)
     flagged = table.select("doc_id", "obs_date",
                            (F.year("obs_date") == F.lit(test_year)).alias("is_test"))
     share = flagged.agg(F.avg(F.col("is_test").cast("double")).alias("test_share"))
@@ -91,7 +110,7 @@ def _with_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 def row_split(spark: SparkSession, root: str, test_size: float = 0.2, k: int = 5) -> DataFrame:
     """Seeded random fifth, last fifth in (doc_id, obs_date) order, and 5 contiguous folds."""
-    table = build_feature_table(spark, root).select("doc_id", "obs_date")
+    table = stored_feature_table(spark, root).select("doc_id", "obs_date")
     pos = ranking.ordered_position(table, ["doc_id", "obs_date"], "_i")
     digest = ranking.seeded_md5(P.SPLIT_SEED, F.concat(
         F.col("doc_id").cast("string"), F.lit(":"), F.date_format("obs_date", "yyyy-MM-dd")))
@@ -105,7 +124,7 @@ def row_split(spark: SparkSession, root: str, test_size: float = 0.2, k: int = 5
 
 def binarize_labels(spark: SparkSession, root: str) -> DataFrame:
     """Three-way change class of brown rust since the previous visit and its increase label."""
-    table = build_feature_table(spark, root)
+    table = stored_feature_table(spark, root)
     return label_rows(table).select("doc_id", "obs_date", "change_class", "label")
 
 
