@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blightcast.functions import dates
+from blightcast.ledger import shared_folder
 from blightcast.operators import panel as panel_ops
 from blightcast.operators import timeseries as ts
 from blightcast.operators.locations import validate_coordinates
@@ -77,19 +78,24 @@ def pest_weather_panel(spark: SparkSession, root: str, crop: str = "winter wheat
 
 
 def build_pest_panel(spark: SparkSession, root: str) -> DataFrame:
-    """The winter-wheat pest panel with trailing-week weather (see ``write_pest_panel``)."""
-    return pest_weather_panel(spark, root).drop("crop", "harvest_year")
+    """The winter-wheat pest panel with trailing-week weather, kept in ``pest_panel`` in the shared folder.
+
+    Beside it, ``pest_panel_cleaning`` counts the rows that each cleaning rule removes.
+    """
+    folder = shared_folder(spark)
+    write_table(cleaning_stage_counts(spark, root), f"{folder}/pest_panel_cleaning")
+    return write_pest_panel(spark, root, f"{folder}/pest_panel").drop("crop", "harvest_year")
 
 
 def write_pest_panel(spark: SparkSession, root: str, out_path: str) -> DataFrame:
     """Build the panel and write it partitioned by crop and harvest year.
 
-    The write overwrites only the partitions it produces, so a rerun after a
-    stop replaces the same output instead of adding to it.
+    The whole table is replaced, so a rerun after a stop leaves the same output
+    instead of adding to it.
     """
     panel = pest_weather_panel(spark, root)
     write_table(panel, out_path, partition_by=["crop", "harvest_year"])
-    return spark.read.parquet(out_path)
+    return spark.read.schema(panel.schema).parquet(out_path)
 
 
 def cleaning_stage_counts(spark: SparkSession, root: str, box=P.COUNTRY_BOX) -> DataFrame:
@@ -162,8 +168,8 @@ def single_pest_weekly(spark: SparkSession, root: str, crop: str = "winter wheat
 
 
 def build_single_pest_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Weekly septoria series per winter-wheat location, with susceptibility and weather."""
-    return single_pest_weekly(spark, root)
+    """Weekly septoria series per winter-wheat location, kept in ``single_pest_panel`` in the shared folder."""
+    return write_single_pest_panel(spark, root, f"{shared_folder(spark)}/single_pest_panel")
 
 
 def write_single_pest_panel(spark: SparkSession, root: str, out_path: str) -> DataFrame:
@@ -191,15 +197,14 @@ def field_trend_lines(spark: SparkSession, root: str, gap_days: int = 30) -> Dat
                          "severity", "stage", "severity_smooth", "stage_smooth")
 
 
-def _pest_panel_sql() -> str:
-    pests = P.WHEAT_PESTS
+def pest_panel_sql(crop: str = "winter wheat", pests=P.WHEAT_PESTS) -> str:
     pest_cols = [x.replace(" ", "_") for x in pests]
     lat, lon = inverse_tm_sql(decimal_sql("northing"), decimal_sql("easting"))
     weather_cols = ",\n       ".join(
         f"max(value) FILTER (WHERE param_id = {p} AND agg = '{a}') AS {name}"
         for (p, a), name in P.PANEL_WEATHER_COLUMNS.items())
     return f"""WITH {LATEST_GRADINGS_CTE},
-obs AS (SELECT * FROM latest_gradings WHERE crop = 'winter wheat' AND obs_date IS NOT NULL
+obs AS (SELECT * FROM latest_gradings WHERE crop = '{crop}' AND obs_date IS NOT NULL
           AND method IN ({sql_list(P.PANEL_METHODS)}) AND pest IN ({sql_list(pests)})),
 {pest_panel_cte(pests, source="obs", name="wide", first_cols=("variety", "county", "northing", "easting"))},
 complete AS (SELECT * FROM wide WHERE stage IS NOT NULL AND northing IS NOT NULL AND easting IS NOT NULL),
@@ -215,7 +220,7 @@ SELECT l.doc_id, l.obs_date, CAST(weekofyear(l.obs_date) AS INTEGER) AS week, va
 FROM located l LEFT JOIN wp ON wp.northing = l.northing AND wp.easting = l.easting AND wp.day = l.obs_date"""
 
 
-BUILD_PEST_PANEL_SQL = _pest_panel_sql()
+BUILD_PEST_PANEL_SQL = pest_panel_sql()
 
 SURVEY_QUALITY_REPORT_SQL = f"""WITH {LATEST_GRADINGS_CTE},
 {observations_cte(P.PANEL_METHODS, P.OBSERVATION_PESTS)},

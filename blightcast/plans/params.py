@@ -9,6 +9,15 @@ OBSERVATION_PESTS = ("brown rust", "yellow rust", "scald", "powdery mildew", "le
 # Winter-wheat pests of the weather-enriched model panel.
 WHEAT_PESTS = ("brown rust", "yellow rust", "septoria leaf blotch", "powdery mildew", "tan spot")
 
+# Pests of the modelling dataset of each crop.
+APHIDS = ("bird cherry aphid", "grain aphid", "rose grain aphid")
+CROP_PESTS = {
+    "winter wheat": ("brown rust", "yellow rust", "septoria leaf blotch", "powdery mildew", "tan spot",
+                     "leaf spot fungi", "rainfall", *APHIDS),
+    "spring barley": ("scald", "net blotch", "powdery mildew", "barley rust", *APHIDS),
+    "triticale": ("brown rust", "yellow rust", "scald", "powdery mildew", "leaf spot fungi"),
+}
+
 # Weather parameters: 2 air temperature, 5 precipitation, 10 sunshine,
 # 39 dew point, 6 relative humidity, 24 long-wave irradiance.
 WEATHER_PARAMS = (2, 5, 10, 39, 6, 24)
