@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import re
+import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
@@ -12,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blightcast.llm.files import new_shared_folder
+from blightcast.llm.files import new_shared_folder, read_file, write_file
 from blightcast.llm.losertree import merge_runs
 from blightcast.session import cut_lineage
 
 END = "\r\n"
-RECORDS_PER_FILE = 5000
+FILE_BYTES, CHUNK = 1 << 25, 1 << 16
 CAPTURES_PER_RANGE = 100_000
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = ("url_key string, captured string, page_id long, record_type string, payload_digest string, "
@@ -67,10 +69,38 @@ def records(pages: DataFrame, captured: Column, least: int = 0) -> DataFrame:
         line("Content-Length", F.octet_length(block).cast("string")), F.lit(END), block).alias("value"))
 
 
-def write_archives(pages: DataFrame, folder: str, captured: Column, least: int = 0) -> None:
-    """Write ``records`` into uncompressed archive files of at most 5000 records each."""
-    records(pages, captured, least).write.option("lineSep", END + END).option(
-        "maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+def write_archives(pages: DataFrame, folder: str, captured: Column, least: int = 0) -> DataFrame:
+    """Write ``records`` into archive files, each record compressed by itself, and return the list of files.
+
+    A file is closed once it has 32 MB.  Only listed files belong to the archive: a
+    task that runs again writes new ones.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        close = lambda: pa.record_batch([pa.array([write_file(folder, b"".join(held))])], ["file"])
+        for batch in batches:
+            for value in batch.column(0):
+                held.append(gzip.compress((value.as_py() + END + END).encode("utf-8"), 3, mtime=0))
+                size += len(held[-1])
+                if size >= FILE_BYTES:
+                    yield close()
+                    held, size = [], 0
+        if held:
+            yield close()
+
+    return cut_lineage(records(pages, captured, least).mapInArrow(write, "file string"))
+
+
+def members(data: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """(offset, length, content) of each record of a compressed archive."""
+    at = 0
+    while at < len(data):
+        start, parts, inflate = at, [], zlib.decompressobj(wbits=31)
+        while not inflate.eof:
+            parts.append(inflate.decompress(data[at:at + CHUNK]))
+            at = min(len(data), at + CHUNK) - len(inflate.unused_data)
+        yield start, at - start, b"".join(parts)
 
 
 def url_key(url: str) -> str:
@@ -85,40 +115,37 @@ def url_key(url: str) -> str:
 
 def captures(data: bytes, file: str) -> Iterator[dict]:
     """The records of one archive; digests and sizes of stored payloads are taken from the payloads themselves."""
-    at = 0
-    while at < len(data):
-        body = data.index(b"\r\n\r\n", at) + 4
-        fields = dict(line.split(": ", 1) for line in data[at:body - 4].decode("utf-8").split(END)[1:])
+    for offset, length, record in members(data):
+        body = record.index(b"\r\n\r\n") + 4
+        fields = dict(line.split(": ", 1) for line in record[:body - 4].decode("utf-8").split(END)[1:])
         end = body + int(fields["Content-Length"])
-        start = data.index(b"\r\n\r\n", body) + 4
+        start = record.index(b"\r\n\r\n", body) + 4
         stored = fields["WARC-Type"] == "response"
-        size = int(re.search(rb"Content-Length: (\d+)", data[body:start])[1])
+        size = int(re.search(rb"Content-Length: (\d+)", record[body:start])[1])
         number = lambda name: int(m[1]) if (m := re.search(r":(-?\d+)>", fields.get(name, ""))) else None
         yield {"url_key": url_key(fields["WARC-Target-URI"]), "captured": fields["WARC-Date"],
                "page_id": number("WARC-Record-ID"), "record_type": fields["WARC-Type"],
-               "payload_digest": b32encode(sha1(memoryview(data)[start:end]).digest()).decode() if stored
+               "payload_digest": b32encode(sha1(memoryview(record)[start:end]).digest()).decode() if stored
                else fields["WARC-Payload-Digest"].removeprefix("sha1:"),
                "payload_bytes": end - start if stored else size, "refers_to": number("WARC-Refers-To"),
-               "file": file, "offset": at, "length": end - at}
-        at = end + 4
+               "file": file, "offset": offset, "length": length}
 
 
 def _order(row: dict) -> tuple:
     return row["url_key"], row["captured"], row["page_id"] is not None, row["page_id"] or 0, row["file"], row["offset"]
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The captures of all archives in ``folder``, those of each file as a run sorted by address and time, with their ``place`` in it."""
+def read_archives(files: DataFrame, folder: str) -> DataFrame:
+    """The captures of the listed archives, those of each as a run sorted by address and time, with their ``place`` in it."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(*(batch.column(i) for i in range(2))):
-                run = sorted(captures(content.as_py(), path.as_py().rsplit("/", 1)[-1]), key=_order)
+            for name in batch.column(0).to_pylist():
+                run = sorted(captures(read_file(folder, name), name), key=_order)
                 table = pa.RecordBatch.from_pylist(run, schema=FIELDS)
                 yield table.append_column("place", pa.array(range(len(run)), pa.int64()))
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
-    return files.select("path", "content").mapInArrow(read, f"{CAPTURE}, place long")
+    return files.select("file").mapInArrow(read, f"{CAPTURE}, place long")
 
 
 def merge_index(runs: DataFrame) -> DataFrame:
@@ -149,7 +176,7 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """
     target = new_shared_folder(spark, "archives")
     pages = spark.read.parquet(f"{folder}/pages.parquet")
-    write_archives(pages, target, F.timestamp_seconds(F.coalesce("page_id", F.lit(0))))
-    index = merge_index(cut_lineage(read_archives(spark, target)))
+    files = write_archives(pages, target, F.timestamp_seconds(F.coalesce("page_id", F.lit(0))))
+    index = merge_index(cut_lineage(read_archives(files, target)))
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
                         "url_key", "captured", "file", "offset", "length")

@@ -22,7 +22,7 @@ def new_shared_folder(spark: SparkSession, name: str) -> str:
 
 def open_folder(address: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder given as an address or as a plain path."""
-    address = re.sub("^file:/+", "/", address)
+    address = re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "/", address))
     return fs.FileSystem.from_uri(address) if ":" in address.split("/")[0] else (fs.LocalFileSystem(), address)
 
 

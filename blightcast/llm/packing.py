@@ -132,11 +132,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = None
-        encode, end = encoder(tokenizer).encode, np.array([end_id], dtype="<u4").tobytes()
+        encode_all, end = encoder(tokenizer).encode_all, np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            for doc_id, text, part in zip(*(batch.column(i) for i in range(3))):
+            doc_ids, texts, parts = (batch.column(i) for i in range(3))
+            for doc_id, ids, part in zip(doc_ids, encode_all(t.as_py() for t in texts), parts):
                 packer = packer or Packer(part.as_py(), length)
-                packer.add(doc_id.as_py(), encode(text.as_py()) + end)
+                packer.add(doc_id.as_py(), ids + end)
                 if len(packer.rows) >= 2000:
                     yield packer.batch()
         if packer:
@@ -144,10 +145,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2
             yield packer.batch()
 
     order = ["curve", "tie", "doc_id"]
-    keyed = docs.select("doc_id", "text", curve_key(F.col("text")).alias("curve"), F.xxhash64("doc_id", "text").alias("tie"))
+    keyed = docs.select(F.col("doc_id").cast("long"), "text", curve_key(F.col("text")).alias("curve"), F.xxhash64("doc_id", "text").alias("tie"))
     ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().cast("long").alias("part")).mapInArrow(
+    packed = ordered.select("doc_id", "text", F.spark_partition_id().cast("long").alias("part")).mapInArrow(
         pack, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    return packed
 
 
 def packed_summary(docs: DataFrame, tokenizer: str) -> DataFrame:

@@ -66,7 +66,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, end = encoder(tokenizer).encode, np.array([end_id], dtype="<u4").tobytes()
+        encode_all, end = encoder(tokenizer).encode_all, np.array([end_id], dtype="<u4").tobytes()
         doc_ids, texts, size, part = [], [], 0, None
 
         def close() -> pa.RecordBatch:
@@ -77,10 +77,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
             return row
 
         for batch in batches:
-            for doc_id, text, number in zip(*(batch.column(i) for i in range(3))):
+            landed, values, numbers = (batch.column(i) for i in range(3))
+            for doc_id, ids, number in zip(landed, encode_all(t.as_py() for t in values), numbers):
                 part = number.as_py() if part is None else part
                 doc_ids.append(doc_id.as_py())
-                texts.append(encode_text(text.as_py()) + end)
+                texts.append(ids + end)
                 size += len(texts[-1]) // 4
                 if size >= IDS_PER_FILE:
                     yield close()

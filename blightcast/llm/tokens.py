@@ -6,7 +6,8 @@ import os
 import re
 import sys
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 #: White space of Unicode: no token of a byte-level vocabulary reaches from other characters into it.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -14,7 +15,8 @@ PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 WIDE_GAP = re.compile(f"[{SPACE}] ")
 LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 MARKS = ".,;:!?"
-MOST_CACHED = 500_000
+MOST_CACHED, LONGEST_CACHED = 300_000, 64
+TEXTS_AT_ONCE = 500
 
 
 def default_tokenizer() -> str:
@@ -26,7 +28,8 @@ class _Known(dict):
     """Ids by piece of text, each encoded at its first use behind ``prefix``.
 
     Lines and the marks behind a word end tokens as well, so a new piece is put
-    together from its parts, most of which are known.  A full cache takes no more.
+    together from its parts, most of which are known.  Neither long parts nor
+    those that come when the cache is full are kept.
     """
 
     def __init__(self, tokenizer, prefix: str, parts: dict | None = None):
@@ -41,14 +44,30 @@ class _Known(dict):
         elif word != piece and word[-1:].isalpha():
             found = self[word] + self.parts[piece[len(word):]]
         else:
-            ids = array("I", self.tokenizer.encode_batch_fast([self.prefix + piece], add_special_tokens=False)[0].ids)
-            if sys.byteorder == "big":
-                ids.byteswap()
-            found = ids.tobytes()
-            if len(self) < MOST_CACHED:
+            found = self.encoded([piece])[0]
+            if len(self) < MOST_CACHED and len(piece) <= LONGEST_CACHED:
                 self[piece] = found
         return found
 
+    def encoded(self, parts: list[str]) -> list[bytes]:
+        """The ids of parts that no cut can make smaller."""
+        found = [array("I", e.ids) for e in self.tokenizer.encode_batch_fast([self.prefix + p for p in parts], add_special_tokens=False)]
+        if sys.byteorder == "big":
+            for ids in found:
+                ids.byteswap()
+        return [ids.tobytes() for ids in found]
+
+    def unknown(self, pieces: Iterable[str]) -> Iterator[tuple[str, str]]:
+        """The parts of ``pieces`` that are short and not known yet, each with the prefix it is encoded behind."""
+        for piece in pieces:
+            first, *lines = LINE_END.split(piece)
+            for known, line in ((self, first), *((self.parts, line) for line in lines)):
+                word = line.rstrip(MARKS)
+                cut = len(word) if word != line and word[-1:].isalpha() else len(line)
+                for place, part in ((known, line[:cut]), (known.parts, line[cut:])):
+                    if part and part not in place and len(part) <= LONGEST_CACHED:
+                        yield place.prefix, part
+
 
 class Encoder:
     """Ids as little-endian unsigned 32-bit numbers, for byte-level vocabularies that split texts at white space.
@@ -66,6 +85,27 @@ class Encoder:
         self.plain = _Known(tokenizer, "")
         self.spaced = _Known(tokenizer, " ", self.plain)
 
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; parts that are new in a group of texts go to the library together."""
+        texts = iter(texts)
+        while group := list(islice(texts, TEXTS_AT_ONCE)):
+            for known in (self.plain, self.spaced):
+                if len(known) >= MOST_CACHED:
+                    known.clear()
+            plain, spaced = set(), set()
+            for text in filter(None, group):
+                if WIDE_GAP.search(text):
+                    plain.update(PIECE.findall(text))
+                else:
+                    first, *rest = text.split(" ")
+                    plain.add(first)
+                    spaced.update(rest)
+            fresh = set(self.plain.unknown(plain - self.plain.keys())) | set(self.spaced.unknown(spaced - self.spaced.keys()))
+            for known in (self.plain, self.spaced):
+                parts = [part for prefix, part in fresh if prefix == known.prefix]
+                known.update(zip(parts, known.encoded(parts)))
+            yield from map(self.encode, group)
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; a missing text has none."""
         if not text:

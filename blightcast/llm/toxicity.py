@@ -16,7 +16,7 @@ WORD = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
 STEMS = (4, 5, 6)
 MOST_CACHED = 200_000
-HASH_STEPS = 1_000_000
+HASH_STEPS = 1 << 62
 
 
 def features(word: str) -> tuple[str, ...]:
@@ -27,7 +27,12 @@ def features(word: str) -> tuple[str, ...]:
 
 @dataclass
 class SentenceModel:
-    """Log odds of a sentence being toxic: a base and the weights of its features."""
+    """Weights of features, none below zero, and the weight that any text has before it is read.
+
+    A sentence whose features weigh w in total is toxic with chance 1 - exp(-w):
+    without a telling feature it is clean for certain, so long texts are not
+    suspicious for their length.
+    """
 
     base: float
     weights: dict[str, float]
@@ -45,45 +50,38 @@ class SentenceModel:
     def judge(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
         """Noisy-or score of a text, and (start, end, probability) of sentences that are likelier toxic than not.
 
-        The text is clean only if each of its sentences is; a text without any is scored as one empty sentence.
+        The text is clean only if each of its sentences is; one without any has the score of the base alone.
         """
-        clean, spans = 0.0, []
-        for match in SENTENCE.finditer(text or " "):
-            odds = self.base + sum(map(self.word_weight, WORD.findall(match[0])))
-            clean -= np.logaddexp(0.0, odds)
-            if odds > 0:
-                spans.append((match.start(), match.end(), float(1 / (1 + np.exp(-odds)))))
-        return float(-np.expm1(clean)), spans
+        total, spans = self.base, []
+        for match in SENTENCE.finditer(text or ""):
+            weight = sum(map(self.word_weight, WORD.findall(match[0])))
+            total += weight
+            if weight > np.log(2):
+                spans.append((match.start(), match.end(), float(-np.expm1(-weight))))
+        return float(-np.expm1(-total)), spans
 
 
-def fit_noisy_or(docs: list[tuple[int, int, list[list[int]]]], size: int, rounds: int = 300,
-                 rate: float = 0.1, penalty: float = 1e-4) -> tuple[float, np.ndarray]:
-    """Base and weights of ``size`` features from (label, number of sentences, features of those with any).
+def fit_noisy_or(docs: list[tuple[int, list[int]]], size: int, rounds: int = 300,
+                 rate: float = 0.05, penalty: float = 1e-4) -> tuple[float, np.ndarray]:
+    """Base and weights of ``size`` features from (label, features of all sentences, repeats included).
 
     Ascends the likelihood of the labels when a document is toxic unless every
-    sentence is clean.  Both classes count alike.  Weights stay at or above zero:
-    a sentence is not made cleaner by what else it says.
+    sentence is clean, which has a single highest point.  Both classes count
+    alike.  Weights stay at or above zero: a sentence is not made cleaner by what
+    else it says.
     """
     label = np.array([d[0] for d in docs], dtype=float)
-    plain = np.array([d[1] - len(d[2]) for d in docs], dtype=float)
-    owner = np.array([i for i, d in enumerate(docs) for _ in d[2]], dtype=np.int64)
-    sentences = [s for d in docs for s in d[2]]
-    row = np.repeat(np.arange(len(sentences)), [len(s) for s in sentences])
-    column = np.array([f for s in sentences for f in s], dtype=np.int64)
+    row = np.repeat(np.arange(len(docs)), [len(d[1]) for d in docs])
+    column = np.array([f for d in docs for f in d[1]], dtype=np.int64)
     share = np.where(label > 0, 0.5 / max(label.sum(), 1), 0.5 / max((1 - label).sum(), 1))
-    weights, squares = np.zeros(size + 1), np.full(size + 1, 1e-12)
-    weights[-1] = -4.0
+    weights, squares = np.full(size + 1, 0.1), np.full(size + 1, 1e-12)
     for _ in range(rounds):
-        odds = weights[-1] + np.bincount(row, weights[column], minlength=len(sentences))
-        chance, chance_plain = 1 / (1 + np.exp(-odds)), 1 / (1 + np.exp(-weights[-1]))
-        clean = np.exp(-plain * np.logaddexp(0, weights[-1]) - np.bincount(owner, np.logaddexp(0, odds), minlength=len(docs)))
-        pull = share * np.where(label > 0, clean / np.maximum(1 - clean, 1e-9), -1.0)
-        push = pull[owner] * chance
-        step = np.append(np.bincount(column, push[row], minlength=size) - penalty * (weights[:-1] > 0),
-                         push.sum() + (pull * plain).sum() * chance_plain)
+        total = weights[-1] + np.bincount(row, weights[column], minlength=len(docs))
+        pull = share * np.where(label > 0, 1 / np.expm1(np.clip(total, 1e-6, 500)), -1.0)
+        step = np.append(np.bincount(column, pull[row], minlength=size) - penalty, pull.sum())
         squares = 0.9 * squares + 0.1 * step ** 2
-        weights += rate * step / np.sqrt(squares)
-        weights[:-1] = np.maximum(weights[:-1], 0)
+        weights = np.maximum(weights + rate * step / np.sqrt(squares), 0)
+        weights[-1] = max(weights[-1], 1e-6)
     return float(weights[-1]), weights[:-1]
 
 
@@ -98,19 +96,19 @@ def sample_labels(labels: DataFrame, most: int) -> DataFrame:
     return known.where(step < limit)
 
 
-def train_sentence_model(docs: DataFrame, labels: DataFrame, most: int = 4000, vocabulary: int = 5000) -> SentenceModel:
+def train_sentence_model(docs: DataFrame, labels: DataFrame, most: int = 4000) -> SentenceModel:
     """Learn from the texts of ``docs`` that ``labels`` (doc_id, toxic 0 or 1) marks.
 
     About ``most`` labelled rows of either kind are used.  Features are those
     clearly more frequent in toxic than in other documents (four standard
-    errors), at most the ``vocabulary`` most telling ones.  Without any, for
-    instance where no row is labelled toxic, every text gets a score near zero.
+    errors).  Without any, for instance where no row is labelled toxic, every text
+    gets a score near zero.
     """
     marked = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(sample_labels(labels, most)), "doc_id"))
     sizes = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not other:
-        return SentenceModel(-20.0, {})
+        return SentenceModel(0.0, {})
 
     @F.pandas_udf("array<string>")
     def distinct_features(texts: pd.Series) -> pd.Series:
@@ -121,21 +119,17 @@ def train_sentence_model(docs: DataFrame, labels: DataFrame, most: int = 4000, v
     error = F.sqrt(pooled * (1 - pooled) * F.lit(1 / toxic + 1 / other))
     telling = (marked.select("toxic", F.explode(distinct_features("text")).alias("feature")).groupBy("feature")
                .agg(in_toxic.alias("in_toxic"), ((in_toxic / toxic - in_other / other) / F.nullif(error, F.lit(0.0))).alias("z"))
-               .where("in_toxic >= 3 and z >= 4").orderBy(F.desc("z"), "feature").limit(vocabulary))
+               .where("in_toxic >= 3 and z >= 4").orderBy("feature"))
     names = [r["feature"] for r in telling.collect()]
     index = {name: i for i, name in enumerate(names)}
 
-    @F.pandas_udf("sentences int, found array<array<int>>")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            found = [sorted({index[f] for w in WORD.findall(s) for f in features(w) if f in index})
-                     for s in SENTENCE.findall(text or " ")]
-            rows.append((len(found), [f for f in found if f]))
-        return pd.DataFrame(rows, columns=["sentences", "found"])
+    @F.pandas_udf("array<int>")
+    def encode(texts: pd.Series) -> pd.Series:
+        return pd.Series([[index[f] for s in SENTENCE.findall(t or "") for w in WORD.findall(s) for f in features(w) if f in index]
+                          for t in texts], dtype=object)
 
-    encoded = marked.select("doc_id", "toxic", encode("text").alias("e")).orderBy("doc_id", "toxic").collect()
-    base, weights = fit_noisy_or([(r["toxic"], r["e"]["sentences"], r["e"]["found"]) for r in encoded], len(names))
+    encoded = marked.select("doc_id", "toxic", encode("text").alias("found")).orderBy("doc_id", "toxic").collect()
+    base, weights = fit_noisy_or([(r["toxic"], r["found"]) for r in encoded], len(names))
     return SentenceModel(base, {n: float(w) for n, w in zip(names, weights) if w > 0})
 
 
@@ -162,7 +156,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, least: float = 0.7) -> Da
     """Score, verdict and offending sentences of each row of ``docs`` (doc_id, text).
 
     The model learns from ``labels`` outside the held-out third.  Missing and
-    empty texts score like one empty sentence.
+    empty texts and those without sentences get the same score, near zero.
+    Repeated rows each get theirs.
     """
     model = train_sentence_model(docs, labels.where(~held_out(3, 1)))
     judged = docs.select("doc_id", toxicity(F.col("text"), model).alias("t"))

@@ -18,7 +18,7 @@ from blightcast.llm.losertree import merge_runs
 from blightcast.llm.packing import hilbert_key, pack_documents
 from blightcast.llm.sharding import shard_documents, shuffled_position
 from blightcast.llm.tokenfiles import read_token_files, write_token_files
-from blightcast.llm.tokens import default_tokenizer, encoder
+from blightcast.llm.tokens import Encoder, default_tokenizer, encoder
 
 ODD = [None, "", " ", "A b", "a B", "a b", "it's 1２ ☃️ 'll\n\n  x", "<|endoftext|>", "word " * 3000, "é" * 5000, "a\r\n\tb", "a b"]
 
@@ -130,6 +130,7 @@ def test_long_stretches_without_blanks_match_the_library():
     lines = "\n".join(f"word{i % 700}," for i in range(5000))
     for text in (lines, f"two words\n{lines}\n", f"\n{lines}\n\n{lines}\r\nend.", "a\x1c\nb\nc\n\x1cd\n\u3000e\n.\n'll"):
         assert np.frombuffer(encoder(default_tokenizer()).encode(text), "<u4").tolist() == reference_ids(text)
+        assert list(Encoder(default_tokenizer()).encode_all([text, None, text])) == [encoder(default_tokenizer()).encode(text), b"", encoder(default_tokenizer()).encode(text)]
 
 
 def test_packing_covers_every_id_without_padding(spark):
@@ -162,8 +163,8 @@ def test_archives_round_trip(spark):
     rows = [(i + 5, f"http://www.Example.org/{i % 3}?q=a b" if i else None, p, "k") for i, p in enumerate(payloads)]
     pages = spark.createDataFrame([*rows, (None, "http://[", "<p>a</p>", "k")], "page_id long, url string, html string, digest string")
     folder = new_shared_folder(spark, "archives")
-    write_archives(pages, folder, F.timestamp_seconds(F.coalesce("page_id", F.lit(0))))
-    index = merge_index(read_archives(spark, folder)).collect()
+    files = write_archives(pages, folder, F.timestamp_seconds(F.coalesce("page_id", F.lit(0))))
+    index = merge_index(read_archives(files, folder)).collect()
     assert [(r.url_key, r.captured) for r in index] == sorted((r.url_key, r.captured) for r in index)
     found = {r.page_id: r for r in index}
     first = {"<p>a</p>": 5, "": 6}

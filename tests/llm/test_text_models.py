@@ -9,7 +9,7 @@ import pytest
 
 from blightcast.llm.ngrams import learn_weights, score_texts
 from blightcast.llm.quality import judge_quality, keep_good, learn_rules, measure, repeated_words
-from blightcast.llm.toxicity import drop_toxic, held_out, score_toxicity
+from blightcast.llm.toxicity import SentenceModel, drop_toxic, features, held_out, score_toxicity
 
 DOCS = "doc_id long, text string"
 
@@ -75,6 +75,25 @@ def test_toxic_documents_and_sentences_are_found(insults):
     assert left.columns == docs.columns and 300 < left.count() < 340
 
 
+def test_long_clean_texts_stay_clean(spark, insults):
+    docs, labels = insults
+    clean = ". ".join(r.text for r in docs.join(labels.where("toxic = 0"), "doc_id").select("text").limit(300).collect()) * 8
+    rows = spark.createDataFrame([(1, clean), (2, f"{clean} You blorp. {clean}"), (3, "!!!"), (4, None)], DOCS)
+    found = {r.doc_id: r for r in score_toxicity(rows.unionByName(docs.select("doc_id", "text").where("doc_id >= 5")), labels).where("doc_id < 5").collect()}
+    assert clean.count(".") > 10_000 and found[1].score < 0.7 and not found[1].sentences
+    assert found[2].predicted == 1 and [rows.where("doc_id = 2").first().text[s.starts:s.ends].strip() for s in found[2].sentences] == ["You blorp."]
+    assert found[3].score == found[4].score < 0.1
+
+
+def test_score_is_the_noisy_or_of_sentences():
+    model = SentenceModel(0.05, {"rude": 1.0, "rud*": 0.5, "vile": 0.3})
+    clean = math.exp(-0.05)
+    for sentence in ("Rude and vile", "nothing", "vile"):
+        chance = 1 - math.exp(-sum(model.weights.get(f, 0) for w in sentence.split() for f in features(w)))
+        clean *= 1 - chance
+    assert math.isclose(model.judge("Rude and vile. nothing! vile")[0], 1 - clean)
+
+
 def test_toxicity_without_labels_or_texts(spark, insults):
     docs, labels = insults
     odd = spark.createDataFrame([(1, None), (None, ""), (1, "a")], DOCS)
