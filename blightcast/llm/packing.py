@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from blightcast.llm.tokens import default_tokenizer, encoder
 
 GRAM_BITS, DIMENSIONS, GRID_BITS = 12, 4, 12
-BLOCK = 1 << 20
+BLOCK, SAMPLED = 1 << 20, 20_000
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
@@ -57,20 +58,43 @@ def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
-def curve_key(text: Column, seed: int = 7) -> Column:
+def curve_keys(texts: pd.Series, seed: int = 7) -> np.ndarray:
     """Place of each text on a Hilbert curve through a random projection of hashed vectors; empty texts share one."""
     projection = np.random.default_rng(seed).standard_normal((1 << GRAM_BITS, DIMENSIONS))
+    vectors = np.zeros((len(texts), DIMENSIONS))
+    for i, text in enumerate(texts):
+        counts = hashed_vector((text or "").encode("utf-8"))
+        vectors[i] = counts @ projection / max(1.0, np.linalg.norm(counts))
+    cells = ((np.tanh(vectors / 2) + 1) / 2 * ((1 << GRID_BITS) - 1)).astype(np.int64)
+    return hilbert_key(cells, GRID_BITS)
 
-    @F.pandas_udf("long")
-    def key(texts: pd.Series) -> pd.Series:
-        vectors = np.zeros((len(texts), DIMENSIONS))
-        for i, text in enumerate(texts):
-            counts = hashed_vector((text or "").encode("utf-8"))
-            vectors[i] = counts @ projection / max(1.0, np.linalg.norm(counts))
-        cells = ((np.tanh(vectors / 2) + 1) / 2 * ((1 << GRID_BITS) - 1)).astype(np.int64)
-        return pd.Series(hilbert_key(cells, GRID_BITS))
 
-    return key(text)
+def on_curve(text: str, tie: str, bounds: list[tuple[int, int]]) -> Column:
+    """A struct of each text's place on the curve and the stretch between ``bounds`` that it lies in."""
+
+    @F.pandas_udf("curve long, part int")
+    def place(texts: pd.Series, ties: pd.Series) -> pd.DataFrame:
+        keys = curve_keys(texts)
+        return pd.DataFrame({"curve": keys, "part": [bisect(bounds, pair) for pair in zip(keys.tolist(), ties.tolist())]})
+
+    return place(text, tie)
+
+
+def along_curve(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, part) in the order of the curve, ``part`` being the stretch that a partition holds.
+
+    Ties, such as copies, are spread by a hash.  Stretches are cut by a sample of
+    about ``SAMPLED`` documents that the same table always gives again, so
+    every action sees the same order and the same stretches.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("tie"))
+    parts, step = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.count() // SAMPLED + 1
+    sample = rows.where(F.pmod("tie", F.lit(step)) == 0).select(on_curve("text", "tie", [])["curve"].alias("curve"), "tie")
+    found = sorted(map(tuple, sample.collect()))
+    bounds = [found[len(found) * i // parts] for i in range(1, parts)] if found else []
+    placed = rows.select("*", on_curve("text", "tie", bounds).alias("place")).select("doc_id", "text", "tie", "place.*")
+    return (placed.repartitionById(parts, "part").sortWithinPartitions("curve", "tie", "doc_id")
+            .select("doc_id", "text", F.col("part").cast("long").alias("part")))
 
 
 class Packer:
@@ -124,10 +148,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2
     """Pieces of the tokenised rows of ``docs`` (doc_id, text), laid end to end in sequences of ``length`` ids.
 
     Documents are ordered along a space-filling curve, so a sequence holds
-    similar ones; ties, such as copies, are spread by a hash.  Each partition
-    of that order is packed by itself: its sequences are full but for the last
+    similar ones.  Each partition of that order is packed by itself: its sequences are full but for the last
     ids, which go into sequences whose lengths are powers of two.  A missing text
-    is empty and has only ``end_id``.  ``ids`` are little-endian unsigned 32-bit numbers.
+    is empty and has only ``end_id``; repeated rows are packed one by one.  ``ids`` are little-endian unsigned 32-bit numbers.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,12 +167,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2
             packer.finish()
             yield packer.batch()
 
-    order = ["curve", "tie", "doc_id"]
-    keyed = docs.select(F.col("doc_id").cast("long"), "text", curve_key(F.col("text")).alias("curve"), F.xxhash64("doc_id", "text").alias("tie"))
-    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-    packed = ordered.select("doc_id", "text", F.spark_partition_id().cast("long").alias("part")).mapInArrow(
+    return along_curve(docs).mapInArrow(
         pack, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
-    return packed
 
 
 def packed_summary(docs: DataFrame, tokenizer: str) -> DataFrame:

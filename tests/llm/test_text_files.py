@@ -195,3 +195,10 @@ def test_copies_of_a_page_are_spread_among_many_repeated_ones(spark):
 def test_checksums_are_unsigned(spark):
     row = shard_documents(spark.createDataFrame([(1, "wheat rust")], "doc_id long, text string")).first()
     assert row.text_crc32 == zlib.crc32(b"wheat rust")
+
+
+def test_every_action_packs_alike(spark, odd):
+    pieces = pack_documents(spark.read.parquet(f"{odd}/documents.parquet"), default_tokenizer(), end_id=1)
+    first, second = (sorted(map(tuple, pieces.select("doc_id", "start", "length", "sequence_id", "offset").collect()), key=str) for _ in range(2))
+    assert first == second and len({p[3] for p in first}) > 100
+    assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), default_tokenizer(), end_id=1).count() == 0
