@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 import re
-import sys
-from array import array
 from collections.abc import Iterable, Iterator
 from itertools import islice
 
+import numpy as np
+
 #: White space of Unicode: no token of a byte-level vocabulary reaches from other characters into it.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
@@ -44,30 +44,12 @@ class _Known(dict):
         elif word != piece and word[-1:].isalpha():
             found = self[word] + self.parts[piece[len(word):]]
         else:
-            found = self.encoded([piece])[0]
+            ids = self.tokenizer.encode_batch_fast([self.prefix + piece], add_special_tokens=False)[0].ids
+            found = np.array(ids, dtype="<u4").tobytes()
             if len(self) < MOST_CACHED and len(piece) <= LONGEST_CACHED:
                 self[piece] = found
         return found
 
-    def encoded(self, parts: list[str]) -> list[bytes]:
-        """The ids of parts that no cut can make smaller."""
-        found = [array("I", e.ids) for e in self.tokenizer.encode_batch_fast([self.prefix + p for p in parts], add_special_tokens=False)]
-        if sys.byteorder == "big":
-            for ids in found:
-                ids.byteswap()
-        return [ids.tobytes() for ids in found]
-
-    def unknown(self, pieces: Iterable[str]) -> Iterator[tuple[str, str]]:
-        """The parts of ``pieces`` that are short and not known yet, each with the prefix it is encoded behind."""
-        for piece in pieces:
-            first, *lines = LINE_END.split(piece)
-            for known, line in ((self, first), *((self.parts, line) for line in lines)):
-                word = line.rstrip(MARKS)
-                cut = len(word) if word != line and word[-1:].isalpha() else len(line)
-                for place, part in ((known, line[:cut]), (known.parts, line[cut:])):
-                    if part and part not in place and len(part) <= LONGEST_CACHED:
-                        yield place.prefix, part
-
 
 class Encoder:
     """Ids as little-endian unsigned 32-bit numbers, for byte-level vocabularies that split texts at white space.
@@ -84,28 +66,34 @@ class Encoder:
         tokenizer.encode_special_tokens = True
         self.plain = _Known(tokenizer, "")
         self.spaced = _Known(tokenizer, " ", self.plain)
+        vocabulary = tokenizer.get_vocab()
+        #: Whether a token begins with a blank, which byte-level vocabularies write as this letter.
+        self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text; parts that are new in a group of texts go to the library together."""
+        """The ids of each text; words that are new in a group of texts go to the library together."""
         texts = iter(texts)
         while group := list(islice(texts, TEXTS_AT_ONCE)):
-            for known in (self.plain, self.spaced):
-                if len(known) >= MOST_CACHED:
-                    known.clear()
-            plain, spaced = set(), set()
-            for text in filter(None, group):
-                if WIDE_GAP.search(text):
-                    plain.update(PIECE.findall(text))
-                else:
-                    first, *rest = text.split(" ")
-                    plain.add(first)
-                    spaced.update(rest)
-            fresh = set(self.plain.unknown(plain - self.plain.keys())) | set(self.spaced.unknown(spaced - self.spaced.keys()))
-            for known in (self.plain, self.spaced):
-                parts = [part for prefix, part in fresh if prefix == known.prefix]
-                known.update(zip(parts, known.encoded(parts)))
+            words = set()
+            for text in group:
+                if text and not WIDE_GAP.search(text):
+                    words.update(text.split(" ")[1:])
+            if len(self.spaced) >= MOST_CACHED:
+                self.spaced.clear()
+            bare = ((w, w.rstrip(MARKS)) for w in words - self.spaced.keys() if "\n" not in w)
+            parts = {word if word[-1:].isalpha() else whole for whole, word in bare}
+            self.learn([p for p in parts - self.spaced.keys() if p and len(p) <= LONGEST_CACHED and not (p[0].isspace() or p[-1].isspace())])
             yield from map(self.encode, group)
 
+    def learn(self, words: list[str]) -> None:
+        """Encode words that hold no blank as one text, in which each begins with the only token that opens with one."""
+        ids = self.plain.tokenizer.encode_batch_fast(["".join(f" {w}" for w in words)], add_special_tokens=False)[0].ids
+        ids = np.array(ids, dtype="<u4")
+        data, starts = ids.tobytes(), (4 * np.flatnonzero(self.opens[ids])).tolist()
+        if len(starts) == len(words):
+            self.spaced.update(zip(words, (data[a:b] for a, b in zip(starts, [*starts[1:], len(data)]))))
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; a missing text has none."""
         if not text:
