@@ -76,3 +76,27 @@ def ordered_position(df: DataFrame, order_cols: Sequence[str], pos_col: str = "p
     return (ordered.join(F.broadcast(offsets), "_pid")
             .withColumn(pos_col, F.col("_offset") + local)
             .drop("_pid", "_mid", "_offset"))
+
+
+def running_totals(df: DataFrame, group: str, order: Sequence[Column], totals: dict[str, str],
+                   num_partitions: int | None = None) -> DataFrame:
+    """Sums of columns over the rows of a group up to each row, however large the group.
+
+    ``totals`` maps each summed column to the name of its running sum; beside it
+    stands the sum of the whole group, with ``_all`` added to the name.  Rows are
+    range-partitioned by group and order and summed inside each range; what
+    earlier ranges hold comes from a table with one row per group and range.
+    ``group`` holds no nulls, and ``order`` identifies the rows of a group.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = cut_lineage(df.repartitionByRange(n, F.col(group), *order).withColumn("_range", F.spark_partition_id()))
+    inside = Window.partitionBy(group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranges.groupBy(group, "_range").agg(*[F.sum(c).alias(f"_sum_{c}") for c in totals])
+    carried = parts.select(
+        group, "_range", *[F.coalesce(F.sum(f"_sum_{c}").over(before), F.lit(0)).alias(f"_before_{c}") for c in totals],
+        *[F.sum(f"_sum_{c}").over(Window.partitionBy(group)).alias(f"{name}_all") for c, name in totals.items()])
+    summed = ranges.select("*", *[F.sum(c).over(inside).alias(f"_inside_{c}") for c in totals])
+    return summed.join(carried, [group, "_range"]).select(
+        *df.columns, *[(F.col(f"_before_{c}") + F.col(f"_inside_{c}")).alias(name) for c, name in totals.items()],
+        *[f"{name}_all" for name in totals.values()])

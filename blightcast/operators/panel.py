@@ -9,7 +9,7 @@ shuffle, with the pest list given explicitly (no pivot-value discovery job).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +59,28 @@ def pivot_pests(obs: DataFrame, pests: Sequence[str], keys: Sequence[str] = ("do
     return wide.select(*keys, *first_cols, stage.alias(stage_col), *filled)
 
 
+def resample(df: DataFrame, keys: Sequence[str], day: str, period: str, how: Mapping[str, str]) -> DataFrame:
+    """One row per ``keys`` and week, month or year, with the aggregate that ``how`` names for each column.
+
+    Aggregates are min, max, sum, mean, first, last and count; the result's
+    columns are named ``<column>_<aggregate>``.  Nulls are skipped: first and last
+    take the earliest and latest value there is by ``day``, and all but count
+    are null where no value is left.  Weeks start on Monday.  Rows without a
+    day belong to no period.
+    """
+    if period not in ("week", "month", "year"):
+        raise ValueError(f"period is week, month or year, not {period!r}")
+    kinds = {"min": F.min, "max": F.max, "sum": F.sum, "mean": F.avg, "count": F.count,
+             "first": lambda c: F.min_by(c, F.when(F.col(c).isNotNull(), F.col(day))),
+             "last": lambda c: F.max_by(c, F.when(F.col(c).isNotNull(), F.col(day)))}
+    unknown = set(how.values()) - kinds.keys()
+    if unknown or not how:
+        raise ValueError(f"give each column one of {', '.join(kinds)}; unknown: {sorted(unknown)}")
+    return (df.where(F.col(day).isNotNull())
+            .groupBy(*keys, F.date_trunc(period, day).cast("date").alias("period_start"))
+            .agg(*[kinds[kind](column).alias(f"{column}_{kind}") for column, kind in how.items()]))
+
+
 def melt_columns(df: DataFrame, ids: Sequence[str], value_cols: Sequence[str],
                  name_col: str = "pest", value_col: str = "value") -> DataFrame:
     """Wide to long; null values stay as rows."""

@@ -252,6 +252,24 @@ SELECT doc_id, pest, CAST(date_trunc('week', obs_date) AS DATE) AS week_start,
 FROM observations WHERE obs_date IS NOT NULL GROUP BY ALL"""
 
 
+#: What a monthly overview shows of each panel column.
+MONTHLY = {"brown_rust": "max", "yellow_rust": "mean", "stage": "last", "variety": "first", "obs_date": "count"}
+
+
+def resample_by_map(spark: SparkSession, root: str, period: str = "month", how=MONTHLY) -> DataFrame:
+    """Each field's panel by week, month or year, with the aggregate of each column chosen by the caller."""
+    return panel_ops.resample(pest_panel(spark, root), ["doc_id"], "obs_date", period, how)
+
+
+RESAMPLE_BY_MAP_SQL = f"""WITH {LATEST_GRADINGS_CTE},
+{observations_cte(P.PANEL_METHODS, P.OBSERVATION_PESTS)},
+{pest_panel_cte(P.OBSERVATION_PESTS)}
+SELECT doc_id, CAST(date_trunc('month', obs_date) AS DATE) AS period_start, max(brown_rust) AS brown_rust_max,
+       avg(yellow_rust) AS yellow_rust_mean, arg_max(stage, obs_date) FILTER (WHERE stage IS NOT NULL) AS stage_last,
+       arg_min(variety, obs_date) FILTER (WHERE variety IS NOT NULL) AS variety_first, count(obs_date) AS obs_date_count
+FROM panel GROUP BY doc_id, CAST(date_trunc('month', obs_date) AS DATE)"""
+
+
 def seasonal_profile(spark: SparkSession, root: str, pest_col: str = "brown_rust") -> DataFrame:
     """Mean severity of one pest per ISO week of each calendar year."""
     wide = pest_panel(spark, root)

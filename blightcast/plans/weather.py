@@ -178,7 +178,7 @@ def station_daily_summary(spark: SparkSession, root: str) -> DataFrame:
         "n_values")
 
 
-def _daily_cte(start: str = P.PERIOD_START, end: str = P.PERIOD_END, source: str = "station_readings") -> str:
+def daily_cte(start: str = P.PERIOD_START, end: str = P.PERIOD_END, source: str = "station_readings") -> str:
     return _readings_cte(start, end, source) + """,
 daily AS (
   SELECT station_key, param_id, CAST(ts AS DATE) AS day, min(value) AS min_value,
@@ -187,7 +187,7 @@ daily AS (
   FROM readings GROUP BY ALL)"""
 
 
-DAILY_CTE = _daily_cte()
+DAILY_CTE = daily_cte()
 
 STATION_DAILY_SUMMARY_SQL = f"""WITH {DAILY_CTE}
 SELECT * FROM daily"""
@@ -210,7 +210,7 @@ def _weekly_sql(pairs, k: int = P.NEAREST_K, start: str = P.PERIOD_START,
             FROM latest_gradings g JOIN locs USING (northing, easting)
             WHERE g.obs_date BETWEEN DATE '{start}' AND DATE '{end}'"""
     return f"""WITH {head},
-{_daily_cte(start, end, ALL_READINGS_SQL)},
+{daily_cte(start, end, ALL_READINGS_SQL)},
 locs AS ({locs}),
 st AS (SELECT param_id, station_key, {_ST_E} AS x, {_ST_N} AS y FROM station_catalog
        WHERE network = 'CORE' AND valid_from_ms < {wx.epoch_ms(start)} AND valid_to_ms > {wx.epoch_ms(end)}),
