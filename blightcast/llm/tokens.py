@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: White space of Unicode: no token of a byte-level vocabulary reaches from other characters into it.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -16,7 +17,7 @@ WIDE_GAP = re.compile(f"[{SPACE}] ")
 LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 MARKS = ".,;:!?"
 MOST_CACHED, LONGEST_CACHED = 300_000, 64
-TEXTS_AT_ONCE = 500
+CHARACTERS_AT_ONCE = 8_000_000
 
 
 def default_tokenizer() -> str:
@@ -72,19 +73,39 @@ class Encoder:
         self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text; words that are new in a group of texts go to the library together."""
-        texts = iter(texts)
-        while group := list(islice(texts, TEXTS_AT_ONCE)):
-            words = set()
-            for text in group:
-                if text and not WIDE_GAP.search(text):
-                    words.update(text.split(" ")[1:])
-            if len(self.spaced) >= MOST_CACHED:
-                self.spaced.clear()
-            bare = ((w, w.rstrip(MARKS)) for w in words - self.spaced.keys() if "\n" not in w)
-            parts = {word if word[-1:].isalpha() else whole for whole, word in bare}
-            self.learn([p for p in parts - self.spaced.keys() if p and len(p) <= LONGEST_CACHED and not (p[0].isspace() or p[-1].isspace())])
-            yield from map(self.encode, group)
+        """The ids of each text; within a group of texts each distinct word is looked up or encoded once."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text or "")
+            if size >= CHARACTERS_AT_ONCE:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, group: list[str | None]) -> Iterator[bytes]:
+        usual = [bool(text) and not WIDE_GAP.search(text) for text in group]
+        cuts = [text.partition(" ") for text, plain in zip(group, usual) if plain]
+        words = pc.split_pattern(pa.array([rest if blank else None for _, blank, rest in cuts], pa.large_string()), " ")
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(words), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self.prepare(distinct)
+        ids = pa.array(map(self.spaced.__getitem__, distinct), pa.large_binary()).take(coded.indices)
+        _, offsets, data = ids.buffers()
+        marks = np.frombuffer(offsets, dtype=np.int64)[:len(ids) + 1] if len(ids) else np.zeros(1, dtype=np.int64)
+        bounds, data = [0, *marks[ends].tolist()], memoryview(data or b"")
+        found = ((self.plain[first] if first else b"") + data[a:b] for (first, _, _), a, b in zip(cuts, bounds, bounds[1:]))
+        for text, plain in zip(group, usual):
+            yield next(found) if plain else self.encode(text)
+
+    def prepare(self, words: list[str]) -> None:
+        """Encode what is new among ``words``, without the marks behind them, in one call."""
+        if len(self.spaced) >= MOST_CACHED:
+            self.spaced.clear()
+        new = [w for w in words if w not in self.spaced and "\n" not in w]
+        bare = {word if word[-1:].isalpha() else whole for whole, word in zip(new, (w.rstrip(MARKS) for w in new))}
+        self.learn([w for w in bare - self.spaced.keys() if w and len(w) <= LONGEST_CACHED and not (w[0].isspace() or w[-1].isspace())])
 
     def learn(self, words: list[str]) -> None:
         """Encode words that hold no blank as one text, in which each begins with the only token that opens with one."""
