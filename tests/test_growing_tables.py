@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from blightcast.operators import locations
+from blightcast.operators import weather as wx
 from blightcast.plans import weather
 
 
@@ -16,3 +17,14 @@ def test_points_of_one_partition_are_searched_by_many_tasks(spark, monkeypatch):
     found = locations.nearest_neighbours(points, sites, ["p"], "s", 3)
     assert found.count() == 3000
     assert found.select(F.spark_partition_id()).distinct().count() > 5
+
+
+def test_weather_of_many_days_is_not_broadcast(spark, capsys):
+    targets = spark.sql("SELECT 'a' AS loc, DATE'2020-05-08' AS day UNION ALL SELECT 'b', DATE'2020-05-08'")
+    near = spark.sql("SELECT loc, 5 AS param_id, explode(array(7L, 8L)) AS station_key FROM VALUES ('a'), ('b') AS t(loc)")
+    daily = spark.sql("""SELECT 7L AS station_key, 5 AS param_id, explode(sequence(DATE'2020-05-01', DATE'2020-05-09')) AS day,
+                                1D AS min_value, 1D AS max_value, 1D AS sum_value, 1D AS mean_value, 1L AS n_values""")
+    found = wx.location_day_weather(targets, near, daily, [(5, "sum")], ["loc"])
+    assert sorted((r["loc"], r["value"]) for r in found.collect()) == [("a", 7.0), ("b", 7.0)]
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
