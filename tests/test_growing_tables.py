@@ -28,3 +28,8 @@ def test_weather_of_many_days_is_not_broadcast(spark, capsys):
     assert sorted((r["loc"], r["value"]) for r in found.collect()) == [("a", 7.0), ("b", 7.0)]
     found.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_documents_of_the_weather_slice_are_not_broadcast(spark, sf001, capsys):
+    weather.visit_weather_slice(spark, sf001).explain()
+    assert "BroadcastHashJoin [doc_id" not in capsys.readouterr().out
