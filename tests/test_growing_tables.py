@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from blightcast.operators import locations
 from blightcast.operators import weather as wx
-from blightcast.plans import weather
+from blightcast.plans import series, weather
 
 
 def test_points_of_one_partition_are_searched_by_many_tasks(spark, monkeypatch):
@@ -33,3 +33,8 @@ def test_weather_of_many_days_is_not_broadcast(spark, capsys):
 def test_documents_of_the_weather_slice_are_not_broadcast(spark, sf001, capsys):
     weather.visit_weather_slice(spark, sf001).explain()
     assert "BroadcastHashJoin [doc_id" not in capsys.readouterr().out
+
+
+def test_divergence_groups_do_not_read_the_surveys_again(spark, sf001, capsys):
+    series.divergence_groups(spark, sf001).explain()
+    assert "FileScan" not in capsys.readouterr().out
