@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blightcast.functions import dates
 from blightcast.ledger import Ledger
-from blightcast.operators import boosting, metrics, models
+from blightcast.operators import boosting, forest, metrics
 from blightcast.operators import panel as panel_ops
 from blightcast.plans import params as P
 from blightcast.plans import survey, weather
@@ -107,13 +107,10 @@ def backtest(table: DataFrame, features=FEATURE_COLUMNS, trees: int = 100, paral
     table = cut_lineage(table.withColumn("season", F.year("obs_date")))
     sizes = sorted(tuple(r) for r in table.groupBy("season").count().collect())
 
-    forest = models.forest_regressor(trees).setMinInstancesPerNode(LEAST_ROWS).setFeatureSubsetStrategy("onethird")
-
     def forecast(i: int) -> DataFrame:
         season, earlier = sizes[i][0], sum(n for _, n in sizes[:i])
-        known = table.where(F.col("season") < season).withColumn("_y", F.col("target"))
-        fitted = forest.fit(models.assemble(known, features))
-        return fitted.transform(models.assemble(table.where(F.col("season") == season), features)).select(
+        fitted = forest.fit(table.where(F.col("season") < season), features, "target", trees, least_rows=LEAST_ROWS, share=1 / 3)
+        return fitted.predict(table.where(F.col("season") == season)).select(
             "doc_id", "obs_date", "season", F.lit(earlier).cast("bigint").alias("n_train"), F.col("target").alias("actual"),
             F.col("prev_brown_rust").alias("baseline"), F.col("prediction").alias("predicted"))
 
