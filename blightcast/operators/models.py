@@ -1,4 +1,4 @@
-"""MLlib trees and forests on distributed rows, with features and target scaled by training rows.
+"""MLlib models on distributed rows, with features and target scaled by training rows.
 
 Rows never leave the executors; only models and bounds reach the Spark driver.
 """
@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,35 +37,3 @@ class Scaler:
     def unscale(self, c, col: str):
         lo, hi = self.bounds[col]
         return feat.minmax_unscale(c, lo, hi)
-
-
-def forest_regressor(num_trees: int = 100, seed: int = 0) -> RandomForestRegressor:
-    """Random forest of fully grown trees (MLlib's depth limit), all features per split."""
-    return RandomForestRegressor(numTrees=num_trees, featureSubsetStrategy="all", maxDepth=30,
-                                 minInstancesPerNode=1, bootstrap=True, subsamplingRate=1.0,
-                                 maxBins=64, seed=seed, featuresCol=FEATURES, labelCol="_y")
-
-
-def tree_regressor(seed: int = 0, max_depth: int = 30) -> DecisionTreeRegressor:
-    return DecisionTreeRegressor(maxDepth=max_depth, maxBins=64, seed=seed,
-                                 featuresCol=FEATURES, labelCol="_y")
-
-
-def fit_predict(estimator, train: DataFrame, test: DataFrame, features: Sequence[str],
-                target: str, keys: Sequence[str], scale: bool = True):
-    """Fit on train, predict test; features and target min-max scaled on train.
-
-    Returns (model, predictions with ``keys``, ``actual``, ``predicted`` in
-    original units).
-    """
-    cols = [*features, target]
-    scaler = Scaler.fit(train, cols) if scale else Scaler({c: (0.0, 1.0) for c in cols})
-    tr = assemble(scaler.apply(train).withColumn("_y", F.col(target)), features)
-    te = assemble(scaler.apply(test), features)
-    model = estimator.fit(tr)
-    pred = model.transform(te).select(
-        *keys, F.col(f"`{target}`").alias("_scaled_actual"), "prediction")
-    raw_actual = test.select(*keys, F.col(target).alias("actual"))
-    out = pred.join(raw_actual, list(keys)).select(
-        *keys, "actual", scaler.unscale(F.col("prediction"), target).alias("predicted"))
-    return model, out
