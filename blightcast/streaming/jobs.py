@@ -12,21 +12,19 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from blightcast.operators import panel as panel_ops
 from blightcast.operators import weather as wx
 from blightcast.plans import params as P
-from blightcast.session import checkpoint_dir
+from blightcast.session import checkpoint_dir, cut_lineage
 from blightcast.sources import surveys, tables
 from blightcast.streaming import snapshots
 
+#: Every batch rewrites the buckets it touches, so a job that catches up takes many files in one.
+FILES_AT_ONCE = 1000
 INGEST_COLUMNS = ("doc_id", "fetched_at", "visit_pos", "grading_pos", "obs_date", "visit_type",
                   "stage", "pest", "method", "severity", "crop", "variety", "northing",
                   "easting", "harvest_year")
@@ -77,11 +75,11 @@ def ingest_batch(batch: DataFrame, epoch: int, table_base: str, quarantine_base:
                 lambda old, new: snapshots.replace_groups(old, new, "doc_id", "fetched_at"))
 
 
-def ingest_survey_docs_to(spark: SparkSession, root: str, work: str) -> DataFrame:
+def ingest_survey_docs_to(spark: SparkSession, root: str, work: str, files_per_batch: int = 1) -> DataFrame:
     """Land survey documents incrementally into ``work``; returns the final table."""
     table_base = os.path.join(work, "gradings")
     quarantine = os.path.join(work, "quarantine")
-    stream = table_stream(spark, root, "survey_docs")
+    stream = table_stream(spark, root, "survey_docs", files_per_batch)
     writer = stream.writeStream.foreachBatch(
         lambda df, epoch: ingest_batch(df, epoch, table_base, quarantine))
     _run(writer, os.path.join(work, "_checkpoint"))
@@ -98,7 +96,7 @@ def _ingest_schema(spark: SparkSession):
 
 def ingest_survey_docs(spark: SparkSession, root: str) -> DataFrame:
     """Incrementally landed flat gradings of each document's latest delivery."""
-    return ingest_survey_docs_to(spark, root, work_folder(spark, "ingest_survey_docs"))
+    return ingest_survey_docs_to(spark, root, work_folder(spark, "ingest_survey_docs"), FILES_AT_ONCE)
 
 
 def panel_batch(batch: DataFrame, epoch: int, table_base: str, quarantine_base: str) -> None:
@@ -125,9 +123,9 @@ def panel_batch(batch: DataFrame, epoch: int, table_base: str, quarantine_base:
                 lambda old, new: snapshots.replace_groups(old, new, "doc_id", "fetched_at"))
 
 
-def stream_survey_panel_to(spark: SparkSession, root: str, work: str) -> DataFrame:
+def stream_survey_panel_to(spark: SparkSession, root: str, work: str, files_per_batch: int = 1) -> DataFrame:
     table_base = os.path.join(work, "panel")
-    stream = table_stream(spark, root, "survey_docs")
+    stream = table_stream(spark, root, "survey_docs", files_per_batch)
     writer = stream.writeStream.foreachBatch(
         lambda df, epoch: panel_batch(df, epoch, table_base, os.path.join(work, "quarantine")))
     _run(writer, os.path.join(work, "_checkpoint"))
@@ -141,67 +139,37 @@ def stream_survey_panel_to(spark: SparkSession, root: str, work: str) -> DataFra
 
 def stream_survey_panel(spark: SparkSession, root: str) -> DataFrame:
     """The observation panel kept current as survey deliveries land."""
-    return stream_survey_panel_to(spark, root, work_folder(spark, "stream_survey_panel"))
+    return stream_survey_panel_to(spark, root, work_folder(spark, "stream_survey_panel"), FILES_AT_ONCE)
 
 
 # --- station readings -----------------------------------------------------------------
 
 DAY_OUTPUT = ("station_key long, param_id int, day date, min_value double, max_value double, "
               "sum_value double, mean_value double, n_values long")
-DAY_STATE = "ts array<long>, loaded array<long>, vals array<double>"
-
-
-def _update_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the latest version of each reading of one station-day; emit its aggregates."""
-    current: dict[int, tuple[int, float | None]] = {}
-    if state.exists:
-        ts, loaded, vals = state.get
-        current = {int(t): (int(lo), v) for t, lo, v in zip(ts, loaded, vals)}
-    for pdf in batches:
-        for t, lo, v in zip(pdf["ts_us"], pdf["loaded_us"], pdf["value"]):
-            v = None if v is None or (isinstance(v, float) and np.isnan(v)) else float(v)
-            old = current.get(int(t))
-            rank_new = (int(lo), -np.inf if v is None else v)
-            if old is None or rank_new > (old[0], -np.inf if old[1] is None else old[1]):
-                current[int(t)] = (int(lo), v)
-    keys = sorted(current)
-    state.update(([int(k) for k in keys], [current[k][0] for k in keys],
-                  [current[k][1] for k in keys]))
-    values = [current[k][1] for k in keys if current[k][1] is not None]
-    station, param, day = key
-    yield pd.DataFrame({
-        "station_key": [station], "param_id": [param], "day": [day],
-        "min_value": [min(values) if values else None],
-        "max_value": [max(values) if values else None],
-        "sum_value": [float(sum(values)) if values else 0.0],
-        "mean_value": [float(np.mean(values)) if values else None],
-        "n_values": [len(values)],
-    })
-
-
-def daily_batch(batch: DataFrame, epoch: int, table_base: str) -> None:
-    table = snapshots.BucketedTable(batch.sparkSession, table_base, "station_key")
-    keys = ["station_key", "param_id", "day"]
-    table.merge(epoch, batch, lambda old, new: snapshots.upsert(old, new, keys))
-
-
-def stream_station_daily_to(spark: SparkSession, root: str, work: str) -> DataFrame:
+VERSIONS = "station_key long, param_id int, day date, ts timestamp_ntz, value double, quality string, loaded_at timestamp_ntz"
+
+
+def daily_batch(batch: DataFrame, epoch: int, versions_base: str, table_base: str) -> None:
+    """Keep the latest version of every reading, and work out anew the days that this batch touches."""
+    spark, keys = batch.sparkSession, ["station_key", "param_id", "day"]
+    versions = snapshots.BucketedTable(spark, versions_base, "station_key")
+    versions.merge(epoch, batch, lambda old, new: wx.latest_versions(new if old is None else old.unionByName(new)))
+    touched = versions.read(VERSIONS).join(batch.select(*keys).distinct(), keys, "left_semi")
+    days = cut_lineage(wx.station_daily(touched))
+    snapshots.BucketedTable(spark, table_base, "station_key").merge(epoch, days, lambda old, new: snapshots.upsert(old, new, keys))
+
+
+def stream_station_daily_to(spark: SparkSession, root: str, work: str, files_per_batch: int = 1) -> DataFrame:
     """Station-day aggregates kept current under late readings and corrections."""
-    table_base = os.path.join(work, "daily")
-    stream = table_stream(spark, root, "station_readings")
-    timed = wx.bound_period(wx.with_reading_time(stream), P.PERIOD_START, P.PERIOD_END)
-    prepared = timed.select(
-        "station_key", "param_id", "day", "value",
-        F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_us"),
-        F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_us"))
-    days = prepared.groupBy("station_key", "param_id", "day").applyInPandasWithState(
-        _update_day, DAY_OUTPUT, DAY_STATE, "update", GroupStateTimeout.NoTimeout)
-    writer = days.writeStream.outputMode("update").foreachBatch(
-        lambda df, epoch: daily_batch(df, epoch, table_base))
+    versions_base, table_base = os.path.join(work, "versions"), os.path.join(work, "daily")
+    stream = table_stream(spark, root, "station_readings", files_per_batch)
+    timed = wx.bound_period(wx.with_reading_time(stream), P.PERIOD_START, P.PERIOD_END).selectExpr(
+        *[c.split()[0] for c in VERSIONS.split(", ")])
+    writer = timed.writeStream.foreachBatch(lambda df, epoch: daily_batch(df, epoch, versions_base, table_base))
     _run(writer, os.path.join(work, "_checkpoint"))
     return snapshots.BucketedTable(spark, table_base, "station_key").read(DAY_OUTPUT)
 
 
 def stream_station_daily(spark: SparkSession, root: str) -> DataFrame:
     """Station-day weather aggregates maintained from the reading stream."""
-    return stream_station_daily_to(spark, root, work_folder(spark, "stream_station_daily"))
+    return stream_station_daily_to(spark, root, work_folder(spark, "stream_station_daily"), FILES_AT_ONCE)
