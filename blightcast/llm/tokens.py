@@ -18,6 +18,7 @@ LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 MARKS = ".,;:!?"
 MOST_CACHED, LONGEST_CACHED = 300_000, 64
 CHARACTERS_AT_ONCE = 8_000_000
+WORDS_AT_ONCE = 10_000
 
 
 def default_tokenizer() -> str:
@@ -100,12 +101,17 @@ class Encoder:
             yield next(found) if plain else self.encode(text)
 
     def prepare(self, words: list[str]) -> None:
-        """Encode what is new among ``words``, without the marks behind them, in one call."""
+        """Encode what is new among ``words``, without the marks behind them.
+
+        The tokenizer takes about a kilobyte for each word while it runs, so it gets a bounded number at once.
+        """
         if len(self.spaced) >= MOST_CACHED:
             self.spaced.clear()
         new = [w for w in words if w not in self.spaced and "\n" not in w]
         bare = {word if word[-1:].isalpha() else whole for whole, word in zip(new, (w.rstrip(MARKS) for w in new))}
-        self.learn([w for w in bare - self.spaced.keys() if w and len(w) <= LONGEST_CACHED and not (w[0].isspace() or w[-1].isspace())])
+        fresh = [w for w in bare - self.spaced.keys() if w and len(w) <= LONGEST_CACHED and not (w[0].isspace() or w[-1].isspace())]
+        for start in range(0, len(fresh), WORDS_AT_ONCE):
+            self.learn(fresh[start:start + WORDS_AT_ONCE])
 
     def learn(self, words: list[str]) -> None:
         """Encode words that hold no blank as one text, in which each begins with the only token that opens with one."""
