@@ -105,3 +105,21 @@ def test_tables_landed_as_folders_are_streamed(spark, sf001, scratch_dir):
         "checkpointLocation", f"{scratch_dir}/state").trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.table("landed_folder").count() == docs.count()
+
+
+def test_late_readings_and_corrections_change_their_day(spark, scratch_dir):
+    import time
+    from blightcast.sources import tables
+    # Made-up readings: the second delivery corrects one value, adds one, and brings an outdated and a repeated one.
+    deliveries = [[("06:00:00", 5.0, 2), ("12:00:00", 7.0, 2)],
+                  [("06:00:00", 1.0, 3), ("12:00:00", 9.0, 1), ("12:00:00", 7.0, 2), ("18:00:00", 4.0, 3)]]
+    for i, readings in enumerate(deliveries):
+        values = ", ".join(f"('{t}', {v}D, {day})" for t, v, day in readings)
+        made = {"station_key": "7", "param_id": "2", "obs_day": "DATE'2020-05-01'", "obs_time": "t", "value": "v",
+                "loaded_at": "to_timestamp_ntz(concat('2020-06-0', d))"}
+        rows = spark.sql(f"SELECT * FROM VALUES {values} AS r(t, v, d)").selectExpr(
+            *[f"CAST({made.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in tables.STATION_READING_SCHEMA])
+        rows.coalesce(1).write.parquet(f"{scratch_dir}/landing/station_readings_{i}.parquet")
+        time.sleep(1.1)
+    found = jobs.stream_station_daily_to(spark, f"{scratch_dir}/landing", f"{scratch_dir}/work").collect()
+    assert [tuple(r)[3:] for r in found] == [(1.0, 7.0, 12.0, 4.0, 3)]
