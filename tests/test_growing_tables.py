@@ -38,3 +38,12 @@ def test_documents_of_the_weather_slice_are_not_broadcast(spark, sf001, capsys):
 def test_divergence_groups_do_not_read_the_surveys_again(spark, sf001, capsys):
     series.divergence_groups(spark, sf001).explain()
     assert "FileScan" not in capsys.readouterr().out
+
+
+def test_readings_are_dealt_over_tasks_by_their_number(spark, sf001, monkeypatch, capsys):
+    usual = {tuple(r) for r in weather.normalize_readings(spark, sf001).collect()}
+    monkeypatch.setattr(weather, "READINGS_PER_TASK", weather.tables.all_readings(spark, sf001).count() // 40, raising=False)
+    found = weather.normalize_readings(spark, sf001)
+    found.explain()
+    assert "day#" in (plan := capsys.readouterr().out) and any(f", {n})" in plan for n in (41, 42))
+    assert {tuple(r) for r in found.collect()} == usual
