@@ -202,3 +202,14 @@ def test_every_action_packs_alike(spark, odd):
     first, second = (sorted(map(tuple, pieces.select("doc_id", "start", "length", "sequence_id", "offset").collect()), key=str) for _ in range(2))
     assert first == second and len({p[3] for p in first}) > 100
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), default_tokenizer(), end_id=1).count() == 0
+
+
+def test_words_reach_the_tokenizer_in_bounded_numbers(monkeypatch):
+    from blightcast.llm import tokens
+
+    text = " ".join(f"word{i} und{i % 7}er" for i in range(100))
+    monkeypatch.setattr(tokens, "WORDS_AT_ONCE", 9, raising=False)
+    sizes, learn = [], Encoder.learn
+    monkeypatch.setattr(Encoder, "learn", lambda self, words: (sizes.append(len(words)), learn(self, words))[1])
+    assert np.frombuffer(next(Encoder(default_tokenizer()).encode_all([text])), "<u4").tolist() == reference_ids(text)
+    assert len(sizes) > 3 and max(sizes) <= 9
