@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from blightcast.operators import locations
 from blightcast.operators import weather as wx
-from blightcast.plans import series, weather
+from blightcast.plans import series, survey, weather
 
 
 def test_points_of_one_partition_are_searched_by_many_tasks(spark, monkeypatch):
@@ -47,3 +47,13 @@ def test_readings_are_dealt_over_tasks_by_their_number(spark, sf001, monkeypatch
     found.explain()
     assert "day#" in (plan := capsys.readouterr().out) and any(f", {n})" in plan for n in (41, 42))
     assert {tuple(r) for r in found.collect()} == usual
+
+
+def test_documents_are_dealt_over_tasks_by_their_number(spark, sf001, monkeypatch, capsys):
+    usual = {tuple(r) for r in survey.latest_gradings(spark, sf001).collect()}
+    landed = survey.tables.survey_docs(spark, sf001).count()
+    monkeypatch.setattr(survey, "DOCUMENTS_PER_TASK", 1, raising=False)
+    found = survey.latest_gradings(spark, sf001)
+    found.explain()
+    assert "hashpartitioning(doc_id#" in (plan := capsys.readouterr().out) and f", {landed + 1})" in plan
+    assert {tuple(r) for r in found.collect()} == usual
