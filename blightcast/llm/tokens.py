@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,9 @@ PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 WIDE_GAP = re.compile(f"[{SPACE}] ")
 LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 MARKS = ".,;:!?"
-MOST_CACHED, LONGEST_CACHED = 300_000, 64
-CHARACTERS_AT_ONCE = 8_000_000
-WORDS_AT_ONCE = 10_000
+MOST_CACHED, LONGEST_CACHED = 200_000, 64
+CHARACTERS_AT_ONCE = 3_000_000
+WORDS_AT_ONCE, WORDS_IN_TEXT = 10_000, 25
 
 
 def default_tokenizer() -> str:
@@ -104,9 +105,13 @@ class Encoder:
         """Encode what is new among ``words``, without the marks behind them.
 
         The tokenizer takes about a kilobyte for each word while it runs, so it gets a bounded number at once.
+        A full cache keeps only what is among ``words``.
         """
         if len(self.spaced) >= MOST_CACHED:
+            wanted = {*words, *(w.rstrip(MARKS) for w in words)} & self.spaced.keys()
+            kept = {w: self.spaced[w] for w in wanted}
             self.spaced.clear()
+            self.spaced.update(kept)
         new = [w for w in words if w not in self.spaced and "\n" not in w]
         bare = {word if word[-1:].isalpha() else whole for whole, word in zip(new, (w.rstrip(MARKS) for w in new))}
         fresh = [w for w in bare - self.spaced.keys() if w and len(w) <= LONGEST_CACHED and not (w[0].isspace() or w[-1].isspace())]
@@ -114,9 +119,13 @@ class Encoder:
             self.learn(fresh[start:start + WORDS_AT_ONCE])
 
     def learn(self, words: list[str]) -> None:
-        """Encode words that hold no blank as one text, in which each begins with the only token that opens with one."""
-        ids = self.plain.tokenizer.encode_batch_fast(["".join(f" {w}" for w in words)], add_special_tokens=False)[0].ids
-        ids = np.array(ids, dtype="<u4")
+        """Encode words that hold no blank in short texts, in which each begins with the only token that opens with one.
+
+        The tokenizer's time for a word grows with the length of the text around it.
+        """
+        texts = ["".join(f" {w}" for w in words[i:i + WORDS_IN_TEXT]) for i in range(0, len(words), WORDS_IN_TEXT)]
+        found = self.plain.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), dtype="<u4")
         data, starts = ids.tobytes(), (4 * np.flatnonzero(self.opens[ids])).tolist()
         if len(starts) == len(words):
             self.spaced.update(zip(words, (data[a:b] for a, b in zip(starts, [*starts[1:], len(data)]))))

@@ -213,3 +213,16 @@ def test_words_reach_the_tokenizer_in_bounded_numbers(monkeypatch):
     monkeypatch.setattr(Encoder, "learn", lambda self, words: (sizes.append(len(words)), learn(self, words))[1])
     assert np.frombuffer(next(Encoder(default_tokenizer()).encode_all([text])), "<u4").tolist() == reference_ids(text)
     assert len(sizes) > 3 and max(sizes) <= 9
+
+
+def test_a_full_cache_keeps_the_words_that_are_needed_next(monkeypatch):
+    from blightcast.llm import tokens
+
+    text = " ".join(f"{a}{b}er" for a in "abcdefg" for b in ("und", "ing", "ton"))
+    monkeypatch.setattr(tokens, "MOST_CACHED", 10)
+    encoder_, learned, learn = Encoder(default_tokenizer()), [], Encoder.learn
+    monkeypatch.setattr(Encoder, "learn", lambda self, words: (learned.extend(words), learn(self, words))[1])
+    first = next(encoder_.encode_all([text]))
+    assert np.frombuffer(first, "<u4").tolist() == reference_ids(text)
+    seen = len(learned)
+    assert next(encoder_.encode_all([text])) == first and seen == len(learned) > 10
