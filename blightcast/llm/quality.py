@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,14 +50,20 @@ def measure(text: str | None) -> tuple[int, ...]:
 
 
 def measures(text: Column) -> Column:
-    """A struct of counts for each text."""
+    """A struct of counts for each text.
 
-    @F.pandas_udf(MEASURES)
-    def count(texts: pd.Series) -> pd.DataFrame:
+    Texts are unpacked one at a time.  Marked as not deterministic, the counts
+    are taken once for each row: Spark would take them again for a filter on
+    them, in a second Python process.
+    """
+
+    @F.arrow_udf(MEASURES)
+    def count(texts: pa.Array) -> pa.Array:
         names = [m.split()[0] for m in MEASURES.split(", ")]
-        return pd.DataFrame([measure(t) for t in texts], columns=names, dtype="int64")
+        rows = np.array([measure(t.as_py()) for t in texts], dtype=np.int64).reshape(-1, len(names))
+        return pa.StructArray.from_arrays([pa.array(column) for column in rows.T], names)
 
-    return count(text)
+    return count.asNondeterministic()(text)
 
 
 def votes(m: Column) -> Column:

@@ -48,6 +48,12 @@ def test_quality_keeps_prose_and_all_columns(spark):
     assert judge_quality(docs.limit(0)).count() == keep_good(docs.limit(0)).count() == 0
 
 
+def test_quality_measures_each_text_once(spark):
+    docs = spark.createDataFrame([(1, "rain on dry leaves. " * 9)], DOCS)
+    plan = keep_good(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("EvalPython") == 1
+
+
 @pytest.fixture(scope="module")
 def insults(spark):
     """Documents made up for the test: "blorp" and words that begin with "snark" stand for insults."""
