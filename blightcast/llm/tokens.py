@@ -16,7 +16,8 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 WIDE_GAP = re.compile(f"[{SPACE}] ")
 LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
-MARKS = ".,;:!?"
+#: Behind the letters of a word these begin a token of their own.
+MARKS = ".,;:!?$%&*#|<>()\"-+=/@"
 MOST_CACHED, LONGEST_CACHED = 200_000, 64
 CHARACTERS_AT_ONCE = 3_000_000
 WORDS_AT_ONCE, WORDS_IN_TEXT = 10_000, 25
@@ -40,7 +41,7 @@ class _Known(dict):
         self.tokenizer, self.prefix, self.parts = tokenizer, prefix, self if parts is None else parts
 
     def __missing__(self, piece: str) -> bytes:
-        first, *lines = LINE_END.split(piece)
+        first, *lines = LINE_END.split(piece) if "\n" in piece else (piece,)
         word = piece.rstrip(MARKS)
         if lines:
             found = self.parts["\n"].join([self[first], *map(self.parts.__getitem__, lines)])
@@ -91,7 +92,7 @@ class Encoder:
         words = pc.split_pattern(pa.array([rest if blank else None for _, blank, rest in cuts], pa.large_string()), " ")
         ends = np.cumsum(pc.fill_null(pc.list_value_length(words), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         self.prepare(distinct)
         ids = pa.array(map(self.spaced.__getitem__, distinct), pa.large_binary()).take(coded.indices)
         _, offsets, data = ids.buffers()
@@ -102,7 +103,7 @@ class Encoder:
             yield next(found) if plain else self.encode(text)
 
     def prepare(self, words: list[str]) -> None:
-        """Encode what is new among ``words``, without the marks behind them.
+        """Encode what is new among ``words``, of several lines the first, without the marks behind them.
 
         The tokenizer takes about a kilobyte for each word while it runs, so it gets a bounded number at once.
         A full cache keeps only what is among ``words``.
@@ -112,9 +113,9 @@ class Encoder:
             kept = {w: self.spaced[w] for w in wanted}
             self.spaced.clear()
             self.spaced.update(kept)
-        new = [w for w in words if w not in self.spaced and "\n" not in w]
+        new = [w.partition("\n")[0] if "\n" in w else w for w in words if w not in self.spaced]
         bare = {word if word[-1:].isalpha() else whole for whole, word in zip(new, (w.rstrip(MARKS) for w in new))}
-        fresh = [w for w in bare - self.spaced.keys() if w and len(w) <= LONGEST_CACHED and not (w[0].isspace() or w[-1].isspace())]
+        fresh = [w for w in bare - self.spaced.keys() if w and len(w) <= LONGEST_CACHED and w == w.strip()]
         for start in range(0, len(fresh), WORDS_AT_ONCE):
             self.learn(fresh[start:start + WORDS_AT_ONCE])
 

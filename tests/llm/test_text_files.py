@@ -226,3 +226,12 @@ def test_a_full_cache_keeps_the_words_that_are_needed_next(monkeypatch):
     assert np.frombuffer(first, "<u4").tolist() == reference_ids(text)
     seen = len(learned)
     assert next(encoder_.encode_all([text])) == first and seen == len(learned) > 10
+
+
+def test_a_word_is_encoded_once_whatever_marks_stand_behind_it(monkeypatch):
+    learned, learn = [], Encoder.learn
+    monkeypatch.setattr(Encoder, "learn", lambda self, words: (learned.extend(words), learn(self, words))[1])
+    marks = ("", ".", "$$$", "***", "&&&.", "%", ")", "/", "--", '"', "@=", ".\nUnd", "$\n$")
+    text = "so " + " ".join(f"rust{mark}" for mark in marks) + " rust's rust'. rust'$ r2$ é$$ 中|"
+    assert np.frombuffer(next(Encoder(default_tokenizer()).encode_all([text])), "<u4").tolist() == reference_ids(text)
+    assert learned.count("rust") == 1 and not any(w.startswith("rust") and w[4:] and "'" not in w for w in learned)
